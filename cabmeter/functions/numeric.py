@@ -50,4 +50,8 @@ def bucket_index(c, edges=BUCKET_EDGES) -> Column:
 
 def bucket_label(index, labels=BUCKET_LABELS) -> Column:
     """Label of a bucket index; NULL for a NULL index."""
-    return F.element_at(F.array(*[F.lit(s) for s in labels]), _col(index) + F.lit(1))
+    i = _col(index)
+    expr = F.when(i.isNull(), F.lit(None).cast("string"))
+    for k, label in enumerate(labels):
+        expr = expr.when(i == F.lit(k), F.lit(label))
+    return expr

@@ -38,13 +38,34 @@ def cleaning_features(trips: DataFrame) -> DataFrame:
     )
 
 
-def _stack(features: DataFrame, keys, names) -> DataFrame:
-    """One row per (row, feature): keys, feature, value."""
+def fences(
+    features: DataFrame,
+    route_names=ROUTE_FEATURES,
+    global_names=GLOBAL_FEATURES,
+    multiplier: float = FENCE_MULTIPLIER,
+    accuracy: int | None = None,
+) -> DataFrame:
+    """Route and whole-table fences from one quartile computation.
+
+    Every valid row contributes one value per route feature (keyed by its route)
+    and one per whole-table feature (keyed by scope 'all'), so all five tests
+    share one scan, one range shuffle and one set of slice tables. Columns:
+    scope ('route' or 'all'), PULocationID, DOLocationID, feature, n, q1, q3,
+    low, high; the route IDs are NULL for scope 'all'.
+    """
+    null_id = F.lit(None).cast("int")
     structs = [
-        F.struct(*[F.col(k) for k in keys], F.lit(f).alias("feature"), F.col(f).cast("double").alias("value"))
-        for f in names
+        F.struct(F.lit("route").alias("scope"), F.col("PULocationID").alias("PULocationID"),
+                 F.col("DOLocationID").alias("DOLocationID"), F.lit(f).alias("feature"),
+                 F.col(f).cast("double").alias("value"))
+        for f in route_names
+    ] + [
+        F.struct(F.lit("all").alias("scope"), null_id.alias("PULocationID"), null_id.alias("DOLocationID"),
+                 F.lit(f).alias("feature"), F.col(f).cast("double").alias("value"))
+        for f in global_names
     ]
-    return features.select(F.inline(F.array(*structs)))
+    stacked = features.select(F.inline(F.array(*structs)))
+    return quartile_fences(stacked, ["scope", *ROUTE, "feature"], "value", multiplier, accuracy)
 
 
 def route_fences(
@@ -54,8 +75,7 @@ def route_fences(
     accuracy: int | None = None,
 ) -> DataFrame:
     """Per (route, feature) fences: PULocationID, DOLocationID, feature, n, q1, q3, low, high."""
-    stacked = _stack(features, ROUTE, names)
-    return quartile_fences(stacked, [*ROUTE, "feature"], "value", multiplier, accuracy).select(
+    return fences(features, names, [], multiplier, accuracy).select(
         *ROUTE, "feature", "n", "q1", "q3", "low", "high"
     )
 
@@ -67,10 +87,7 @@ def global_fences(
     accuracy: int | None = None,
 ) -> DataFrame:
     """Whole-table fences per feature: feature, n, q1, q3, low, high."""
-    stacked = _stack(features, [], names)
-    return quartile_fences(stacked, ["feature"], "value", multiplier, accuracy).select(
-        "feature", "n", "q1", "q3", "low", "high"
-    )
+    return fences(features, [], names, multiplier, accuracy).select("feature", "n", "q1", "q3", "low", "high")
 
 
 def _out(value, low, high):
@@ -78,18 +95,9 @@ def _out(value, low, high):
     return (v < low) | (v > high)
 
 
-def flag_route_outliers(
-    features: DataFrame,
-    names=ROUTE_FEATURES,
-    multiplier: float = FENCE_MULTIPLIER,
-    accuracy: int | None = None,
-) -> DataFrame:
-    """Adds ``grp_<feature>_out`` for each feature, against its route's fences.
-
-    A value on a fence is kept (False); a NULL value gives a NULL flag.
-    """
-    fences = route_fences(features, names, multiplier, accuracy)
-    wide = fences.groupBy(*ROUTE).agg(
+def _with_route_flags(features: DataFrame, fence_table: DataFrame, names) -> DataFrame:
+    """Adds ``grp_<feature>_out`` from the route rows of a fence table (NULL-safe route join)."""
+    wide = fence_table.where(F.col("scope") == "route").groupBy(*ROUTE).agg(
         *[F.max(F.when(F.col("feature") == f, F.col(b))).alias(f"_{b}_{f}") for f in names for b in ("low", "high")]
     )
     w = wide.withColumnsRenamed({k: f"_fence_{k}" for k in ROUTE})
@@ -102,6 +110,30 @@ def flag_route_outliers(
     return joined.withColumns(flags).select(*features.columns, *flags)
 
 
+def _with_global_flags(features: DataFrame, fence_table: DataFrame, names) -> DataFrame:
+    """Adds ``<feature>_out`` from the whole-table rows of a fence table, attached as one scalar subquery."""
+    row = fence_table.where(F.col("scope") == "all").agg(
+        F.struct(
+            *[F.max(F.when(F.col("feature") == f, F.col(b))).alias(f"{b}_{f}") for f in names for b in ("low", "high")]
+        )
+    ).scalar()
+    flags = {f"{f}_out": _out(f, row[f"low_{f}"], row[f"high_{f}"]) for f in names}
+    return features.withColumns(flags)
+
+
+def flag_route_outliers(
+    features: DataFrame,
+    names=ROUTE_FEATURES,
+    multiplier: float = FENCE_MULTIPLIER,
+    accuracy: int | None = None,
+) -> DataFrame:
+    """Adds ``grp_<feature>_out`` for each feature, against its route's fences.
+
+    A value on a fence is kept (False); a NULL value gives a NULL flag.
+    """
+    return _with_route_flags(features, fences(features, names, [], multiplier, accuracy), names)
+
+
 def flag_global_outliers(
     features: DataFrame,
     names=GLOBAL_FEATURES,
@@ -109,14 +141,7 @@ def flag_global_outliers(
     accuracy: int | None = None,
 ) -> DataFrame:
     """Adds ``<feature>_out`` for each feature, against the whole table's fences."""
-    fences = global_fences(features, names, multiplier, accuracy)
-    row = fences.agg(
-        F.struct(
-            *[F.max(F.when(F.col("feature") == f, F.col(b))).alias(f"{b}_{f}") for f in names for b in ("low", "high")]
-        )
-    ).scalar()
-    flags = {f"{f}_out": _out(f, row[f"low_{f}"], row[f"high_{f}"]) for f in names}
-    return features.withColumns(flags)
+    return _with_global_flags(features, fences(features, [], names, multiplier, accuracy), names)
 
 
 def flag_outliers(
@@ -124,9 +149,14 @@ def flag_outliers(
     multiplier: float = FENCE_MULTIPLIER,
     accuracy: int | None = None,
 ) -> DataFrame:
-    """All five flags on the same rows: three route flags, then two whole-table flags."""
-    grouped = flag_route_outliers(features, ROUTE_FEATURES, multiplier, accuracy)
-    return flag_global_outliers(grouped, GLOBAL_FEATURES, multiplier, accuracy)
+    """All five flags on the same rows: three route flags, then two whole-table flags.
+
+    One fence table serves both joins; Spark reuses its exchanges, so the
+    quartiles are computed once.
+    """
+    table = fences(features, ROUTE_FEATURES, GLOBAL_FEATURES, multiplier, accuracy)
+    grouped = _with_route_flags(features, table, ROUTE_FEATURES)
+    return _with_global_flags(grouped, table, GLOBAL_FEATURES)
 
 
 FLAG_COLUMNS = [f"grp_{f}_out" for f in ROUTE_FEATURES] + [f"{f}_out" for f in GLOBAL_FEATURES]

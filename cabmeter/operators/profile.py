@@ -53,7 +53,7 @@ def profile_nulls(df: DataFrame, columns=None) -> DataFrame:
     return df.agg(*[F.count_if(F.col(c).isNull()).alias(f"{c}_nulls") for c in columns])
 
 
-def profile_distinct(df: DataFrame, columns=None, rsd: float = 0.01) -> DataFrame:
+def profile_distinct(df: DataFrame, columns=None, rsd: float = 0.05) -> DataFrame:
     """One row: approximate distinct non-null count ``<col>_count`` (HyperLogLog++)."""
     columns = columns or df.columns
     return df.agg(*[F.approx_count_distinct(c, rsd).alias(f"{c}_count") for c in columns])

@@ -77,12 +77,15 @@ def parse_lines(lines: DataFrame, header_line: int = 1, header_text: str | None
     headers.
     """
     lines = lines.where(F.col("line").isNotNull())
-    headers = lines.where(F.col("line_no") == header_line).select(
-        F.col("url").alias("_hurl"), F.regexp_replace("line", r"\r\z", "").alias("_header")
-    )
     text = F.regexp_replace(F.col("line"), r"\r\z", "")
     base = lines.select("url", "line_no", "line", text.alias("_text"))
-    joined = base.join(headers, base["url"].eqNullSafe(headers["_hurl"]), "left").drop("_hurl")
+    if header_text is None:
+        headers = lines.where(F.col("line_no") == header_line).select(
+            F.col("url").alias("_hurl"), F.regexp_replace("line", r"\r\z", "").alias("_header")
+        )
+        joined = base.join(headers, base["url"].eqNullSafe(headers["_hurl"]), "left").drop("_hurl")
+    else:
+        joined = base.withColumn("_header", F.lit(header_text))
 
     fields = F.split(F.col("_text"), ",", -1)
     raw = [F.regexp_replace(F.element_at(fields, i + 1), QUOTED_PATTERN, "$1") for i in range(FIELD_COUNT)]
@@ -95,7 +98,7 @@ def parse_lines(lines: DataFrame, header_line: int = 1, header_text: str | None
         bad = bad | (~empty & value.isNull())
     is_header = F.col("line_no") == header_line
     if header_text is not None:
-        is_header = F.coalesce(is_header, F.lit(False)) | (F.col("_text") == F.lit(header_text))
+        is_header = F.col("_text") == F.lit(header_text)
     reason = (
         F.when(is_header, F.lit("header_row"))
         .when(F.col("_text").rlike(BLANK_PATTERN), F.lit("blank"))
