@@ -78,3 +78,10 @@ tm AS (SELECT url, month FROM (SELECT *, row_number() OVER (PARTITION BY url ORD
 SELECT {TRIP_LIST}, rec.year, rec.month
 FROM rec JOIN ty ON ty.url = rec.url JOIN tm ON tm.url = rec.url
 WHERE rec.year = ty.year AND rec.month = tm.month"""
+
+FEED_FETCH_REPORT_SQL = """
+WITH listed AS (SELECT DISTINCT url FROM feed_files),
+n AS (SELECT url, count(line) AS lines FROM feed_lines GROUP BY url)
+SELECT listed.url, CAST(coalesce(n.lines, 0) AS BIGINT) AS lines,
+       CASE WHEN coalesce(n.lines, 0) > 0 THEN 'ok' ELSE 'failed' END AS status
+FROM listed LEFT JOIN n USING (url)"""

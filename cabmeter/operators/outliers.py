@@ -131,7 +131,8 @@ def flag_route_outliers(
 
     A value on a fence is kept (False); a NULL value gives a NULL flag.
     """
-    return _with_route_flags(features, fences(features, names, [], multiplier, accuracy), names)
+    table = fences(features, names, [], multiplier, accuracy).checkpoint(eager=True)
+    return _with_route_flags(features, table, names)
 
 
 def flag_global_outliers(
@@ -141,7 +142,8 @@ def flag_global_outliers(
     accuracy: int | None = None,
 ) -> DataFrame:
     """Adds ``<feature>_out`` for each feature, against the whole table's fences."""
-    return _with_global_flags(features, fences(features, [], names, multiplier, accuracy), names)
+    table = fences(features, [], names, multiplier, accuracy).checkpoint(eager=True)
+    return _with_global_flags(features, table, names)
 
 
 def flag_outliers(
@@ -151,10 +153,12 @@ def flag_outliers(
 ) -> DataFrame:
     """All five flags on the same rows: three route flags, then two whole-table flags.
 
-    One fence table serves both joins; Spark reuses its exchanges, so the
-    quartiles are computed once.
+    The fence table (one row per route and feature, plus two) is computed once
+    and checkpointed to the session's checkpoint directory, so the route join and
+    the whole-table scalar both read that small table instead of recomputing the
+    quartiles; this runs the fence job when the flags are defined.
     """
-    table = fences(features, ROUTE_FEATURES, GLOBAL_FEATURES, multiplier, accuracy)
+    table = fences(features, ROUTE_FEATURES, GLOBAL_FEATURES, multiplier, accuracy).checkpoint(eager=True)
     grouped = _with_route_flags(features, table, ROUTE_FEATURES)
     return _with_global_flags(grouped, table, GLOBAL_FEATURES)
 

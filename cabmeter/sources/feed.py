@@ -69,6 +69,10 @@ def _convert(field: Column, dtype: T.DataType) -> Column:
 def parse_lines(lines: DataFrame, header_line: int = 1, header_text: str | None = None) -> DataFrame:
     """Parses feed lines into trip records or quarantine reasons.
 
+    The result is a wide projection of many conversions; write it once (as the
+    ingest jobs do) before joining or aggregating it more than once, so the
+    optimizer works on a small plan and each line is parsed once.
+
     Input columns: url, line_no, line. Output: url, line_no, line (as stored),
     reason (NULL for a record), then the 18 typed trip columns (NULL unless a
     record). Line ``header_line`` of each URL is its header and gets reason
@@ -87,15 +91,28 @@ def parse_lines(lines: DataFrame, header_line: int = 1, header_text: str | None
     else:
         joined = base.withColumn("_header", F.lit(header_text))
 
+    # Three narrow projections -- field texts, typed values, then the verdict --
+    # so each conversion is generated once and referenced by name afterwards.
     fields = F.split(F.col("_text"), ",", -1)
-    raw = [F.regexp_replace(F.element_at(fields, i + 1), QUOTED_PATTERN, "$1") for i in range(FIELD_COUNT)]
-    typed = {}
+    split = joined.select(
+        "url",
+        "line_no",
+        "line",
+        "_text",
+        "_header",
+        F.size(fields).alias("_nfields"),
+        *[F.regexp_replace(F.try_element_at(fields, F.lit(i + 1)), QUOTED_PATTERN, "$1").alias(f"_f{i}") for i in range(FIELD_COUNT)],
+    )
+    typed = split.select(
+        "*",
+        *[
+            F.when(F.col(f"_f{i}") == F.lit(""), F.lit(None).cast(dtype)).otherwise(_convert(F.col(f"_f{i}"), dtype)).alias(name)
+            for i, (name, dtype) in enumerate(TRIP_FIELDS)
+        ],
+    )
     bad = F.lit(False)
-    for (name, dtype), f in zip(TRIP_FIELDS, raw):
-        empty = f == F.lit("")
-        value = F.when(empty, F.lit(None).cast(dtype)).otherwise(_convert(f, dtype))
-        typed[name] = value
-        bad = bad | (~empty & value.isNull())
+    for i, (name, _) in enumerate(TRIP_FIELDS):
+        bad = bad | ((F.col(f"_f{i}") != F.lit("")) & F.col(name).isNull())
     is_header = F.col("line_no") == header_line
     if header_text is not None:
         is_header = F.col("_text") == F.lit(header_text)
@@ -103,17 +120,17 @@ def parse_lines(lines: DataFrame, header_line: int = 1, header_text: str | None
         F.when(is_header, F.lit("header_row"))
         .when(F.col("_text").rlike(BLANK_PATTERN), F.lit("blank"))
         .when(F.col("_text") == F.col("_header"), F.lit("header"))
-        .when(F.size(fields) != FIELD_COUNT, F.lit("field_count"))
+        .when(F.col("_nfields") != FIELD_COUNT, F.lit("field_count"))
         .when(bad, F.lit("bad_value"))
     )
-    with_reason = joined.withColumn("reason", reason)
+    with_reason = typed.withColumn("reason", reason)
     record = F.col("reason").isNull()
     return with_reason.select(
         "url",
         "line_no",
         "line",
         "reason",
-        *[F.when(record, typed[name]).alias(name) for name, _ in TRIP_FIELDS],
+        *[F.when(record, F.col(name)).alias(name) for name, _ in TRIP_FIELDS],
     )
 
 

@@ -89,10 +89,12 @@ def test_remote_fetch_streams_file_urls(spark):
     assert FD.records(FD.parse_lines(fetched)).count() == 2
 
 
-def test_dominant_month_per_file(spark):
+def test_dominant_month_per_file(spark, workdir):
     may = GOOD
     april = GOOD.replace("2022-05-01", "2022-04-30")
     store = lines_df(spark, "a", [HEADER, may, may, april]).unionByName(lines_df(spark, "b", [HEADER, april, april, may]))
-    kept = FD.dominant_month_per_file(FD.records(FD.parse_lines(store)))
+    # As in the ingest jobs, the parse is written once before it is joined.
+    FD.parse_lines(store).write.parquet(f"{workdir}/parsed")
+    kept = FD.dominant_month_per_file(FD.records(spark.read.parquet(f"{workdir}/parsed")))
     got = sorted((r["url"], r["month"]) for r in kept.collect())
     assert got == [("a", 5), ("a", 5), ("b", 4), ("b", 4)]
