@@ -24,7 +24,7 @@ from cabmeter.sources.files import check_write, read_partitioned, read_trips, sc
 EXACT = None
 # Bounded rank error (n / 10,000) with fixed memory per group, for very large tables.
 FINE_ACCURACY = 10_000
-# The coarse setting of the original jobs (rank error up to n / 10).
+# A coarse sketch setting (rank error up to n / 10), kept to compare with results computed that way.
 COARSE_ACCURACY = 10
 
 
@@ -90,7 +90,7 @@ def trip_top(
 
 
 def trip_top_coarse_quartiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The route top 10 with the coarse quartiles (accuracy 10) of the original jobs."""
+    """The route top 10 with coarse approximate quartiles (accuracy 10); results vary with partitioning."""
     return trip_top_routes(spark, base_dir, COARSE_ACCURACY)
 
 

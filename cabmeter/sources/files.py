@@ -12,7 +12,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cabmeter.schema import COORDINATE_COLUMNS, PARTITION_COLUMNS, TRIP_COLUMNS, TRIP_SCHEMA
 
@@ -24,9 +23,6 @@ READ_FORMATS = {"csv": "csv", "parquet": "parquet", "orc": "orc", "avro": AVRO_F
 WRITE_FORMATS = {"parquet": "parquet", "orc": "orc", "avro": AVRO_FORMAT}
 WRITE_MODES = ("overwrite", "append")
 
-PARTITION_SCHEMA = T.StructType([T.StructField(c, T.IntegerType(), True) for c in PARTITION_COLUMNS])
-
-
 def _format(name: str, allowed: dict) -> str:
     key = (name or "").strip().lower()
     if key not in allowed:
@@ -61,20 +57,31 @@ def read_trips(spark: SparkSession, path: str, fmt: str = "parquet", schema=None
 
 
 def read_csv(spark: SparkSession, path, schema=TRIP_SCHEMA) -> DataFrame:
-    """Reads comma-separated files with a header row into typed rows.
-
-    Lines that do not fit the schema (wrong field count, unparseable values) are
-    dropped; timestamps are ``yyyy-MM-dd HH:mm:ss`` in UTC.
+    """Reads comma-separated trip files with a header row into typed rows.
+
+    Every line is checked as the feed parser checks it: one trailing carriage
+    return removed, exactly 18 comma-separated fields, surrounding double quotes
+    dropped, no trimming, empty fields NULL, timestamps ``yyyy-MM-dd HH:mm:ss``
+    in UTC. Header lines, blank lines and lines that do not convert yield no
+    row. For another schema, Spark's CSV reader is used with that schema and
+    malformed lines dropped.
     """
-    return (
-        spark.read.schema(schema)
-        .option("header", "true")
-        .option("mode", "DROPMALFORMED")
-        .option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
-        .option("timeZone", "UTC")
-        .option("enforceSchema", "true")
-        .csv(path)
+    if schema != TRIP_SCHEMA:
+        return (
+            spark.read.schema(schema)
+            .option("header", "true")
+            .option("mode", "DROPMALFORMED")
+            .option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
+            .csv(path)
+        )
+    from cabmeter.sources.feed import parse_lines, records
+
+    lines = spark.read.option("recursiveFileLookup", "true").text(path).select(
+        F.col("_metadata.file_path").alias("url"),
+        F.lit(None).cast("long").alias("line_no"),
+        F.col("value").alias("line"),
     )
+    return records(parse_lines(lines, header_text=",".join(TRIP_COLUMNS))).drop("url")
 
 
 def write_table(
