@@ -23,8 +23,6 @@ aggregation: mergeable sketches of bounded size, combined map-side.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -169,8 +167,3 @@ def quartile_fences(
     return q.withColumn("low", F.col("q1") - F.lit(multiplier) * iqr).withColumn(
         "high", F.col("q3") + F.lit(multiplier) * iqr
     )
-
-
-def rank_error(n: int, accuracy: int) -> int:
-    """Largest rank error ``percentile_approx`` allows for n values."""
-    return int(math.ceil(n / accuracy))
