@@ -10,7 +10,8 @@ Plan shape: the fences are aggregates (see ``quantiles``), so no trip row is
 ever buffered in a window. Route fences are joined back on the route with
 NULL-safe equality (a NULL zone is a route value); the join is planned by
 adaptive execution, which broadcasts the fence table when its measured size is
-small and otherwise uses a skew-split sort-merge join. The whole-table fences
+small. They are stored first, so that Spark knows this size; a large one gets a
+skew-split sort-merge join. The whole-table fences
 are one row, attached as a scalar subquery.
 """
 
@@ -23,6 +24,7 @@ from cabmeter.functions.numeric import ratio
 from cabmeter.operators.features import valid_trips
 from cabmeter.operators.quantiles import quartile_fences
 from cabmeter.schema import ROUTE
+from cabmeter.sources.files import stored
 
 ROUTE_FEATURES = ["minutes_per_distance", "price_per_distance", "trip_distance"]
 GLOBAL_FEATURES = ["minutes_per_distance", "price_per_distance"]
@@ -54,18 +56,23 @@ def fences(
     low, high; the route IDs are NULL for scope 'all'.
     """
     null_id = F.lit(None).cast("int")
+    names = [*route_names, *global_names]
     structs = [
-        F.struct(F.lit("route").alias("scope"), F.col("PULocationID").alias("PULocationID"),
-                 F.col("DOLocationID").alias("DOLocationID"), F.lit(f).alias("feature"),
-                 F.col(f).cast("double").alias("value"))
-        for f in route_names
-    ] + [
-        F.struct(F.lit("all").alias("scope"), null_id.alias("PULocationID"), null_id.alias("DOLocationID"),
-                 F.lit(f).alias("feature"), F.col(f).cast("double").alias("value"))
-        for f in global_names
+        F.struct(
+            *((F.col(k) if i < len(route_names) else null_id).alias(k) for k in ROUTE),
+            F.lit(i).alias("test"),
+            F.col(f).cast("double").alias("value"),
+        )
+        for i, f in enumerate(names)
     ]
     stacked = features.select(F.inline(F.array(*structs)))
-    return quartile_fences(stacked, ["scope", *ROUTE, "feature"], "value", multiplier, accuracy)
+    found = quartile_fences(stacked, [*ROUTE, "test"], "value", multiplier, accuracy)
+    return found.select(
+        F.when(F.col("test") < len(route_names), "route").otherwise("all").alias("scope"),
+        *ROUTE,
+        F.element_at(F.array(*map(F.lit, names)), F.col("test") + 1).alias("feature"),
+        *(c for c in found.columns if c not in (*ROUTE, "test")),
+    )
 
 
 def route_fences(
@@ -131,7 +138,7 @@ def flag_route_outliers(
 
     A value on a fence is kept (False); a NULL value gives a NULL flag.
     """
-    table = fences(features, names, [], multiplier, accuracy).checkpoint(eager=True)
+    table = stored(fences(features, names, [], multiplier, accuracy), "fences")
     return _with_route_flags(features, table, names)
 
 
@@ -142,7 +149,7 @@ def flag_global_outliers(
     accuracy: int | None = None,
 ) -> DataFrame:
     """Adds ``<feature>_out`` for each feature, against the whole table's fences."""
-    table = fences(features, [], names, multiplier, accuracy).checkpoint(eager=True)
+    table = stored(fences(features, [], names, multiplier, accuracy), "fences")
     return _with_global_flags(features, table, names)
 
 
@@ -154,11 +161,11 @@ def flag_outliers(
     """All five flags on the same rows: three route flags, then two whole-table flags.
 
     The fence table (one row per route and feature, plus two) is computed once
-    and checkpointed to the session's checkpoint directory, so the route join and
+    and stored under the session's checkpoint directory, so the route join and
     the whole-table scalar both read that small table instead of recomputing the
     quartiles; this runs the fence job when the flags are defined.
     """
-    table = fences(features, ROUTE_FEATURES, GLOBAL_FEATURES, multiplier, accuracy).checkpoint(eager=True)
+    table = stored(fences(features, ROUTE_FEATURES, GLOBAL_FEATURES, multiplier, accuracy), "fences")
     grouped = _with_route_flags(features, table, ROUTE_FEATURES)
     return _with_global_flags(grouped, table, GLOBAL_FEATURES)
 

@@ -53,10 +53,14 @@ def profile_nulls(df: DataFrame, columns=None) -> DataFrame:
     return df.agg(*[F.count_if(F.col(c).isNull()).alias(f"{c}_nulls") for c in columns])
 
 
-def profile_distinct(df: DataFrame, columns=None, rsd: float = 0.05) -> DataFrame:
-    """One row: approximate distinct non-null count ``<col>_count`` (HyperLogLog++)."""
+def profile_distinct(df: DataFrame, columns=None, bits: int = 12) -> DataFrame:
+    """One row: approximate distinct non-null count ``<col>_count``.
+
+    The sketches keep small sets as they are, so small counts are exact.
+    """
     columns = columns or df.columns
-    return df.agg(*[F.approx_count_distinct(c, rsd).alias(f"{c}_count") for c in columns])
+    sketches = {c: F.hll_sketch_agg(F.when(F.col(c).isNotNull(), F.xxhash64(c)), bits) for c in columns}
+    return df.agg(*[F.coalesce(F.hll_sketch_estimate(s), F.lit(0)).cast("long").alias(f"{c}_count") for c, s in sketches.items()])
 
 
 def profile_distinct_exact(df: DataFrame, columns=None) -> DataFrame:

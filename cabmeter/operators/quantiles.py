@@ -7,10 +7,11 @@ group, sorted ascending, the p-quantile is the value at rank ceil(p * n)
 ``exact_quantiles`` never sends a whole group to one task, so one group may hold
 any share of the rows:
 
-1. The values are range-partitioned on (group keys, value). A hot group is
-   spread over many consecutive partitions, each a sorted slice of its values.
-2. Inside each partition, repeated values are counted (no further shuffle: the
-   range partitioning already clusters equal (keys, value) pairs).
+1. Equal (group keys, value) pairs are counted, combined before the shuffle.
+2. The counts are range-partitioned on (group keys, value) and stored with the
+   number of their partition. A hot group is spread over many consecutive
+   partitions, each a slice of its values. Range boundaries are sampled anew
+   whenever the shuffle runs, so both later steps read the stored slices.
 3. A small table of (partition, group) slice sizes gives, per slice, the number
    of the group's values that lie in earlier slices, and the group size n.
 4. Only the slices that hold a wanted rank are kept; a running count inside each
@@ -26,6 +27,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cabmeter.sources.files import stored
+
 _ALL = "_all_rows"
 
 
@@ -56,7 +59,8 @@ def exact_quantiles(
     Returns one row per group with at least one non-null value: the keys, ``n``
     (the non-null count, repeated rows counting each time) and one column per
     entry of ``probs`` (name -> probability in (0, 1]). NULL keys form groups.
-    An empty ``keys`` list means one group over the whole table.
+    An empty ``keys`` list means one group over the whole table. Runs a job that
+    stores the counted values.
     """
     spark = df.sparkSession
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -66,12 +70,8 @@ def exact_quantiles(
         F.col("_v").isNotNull()
     )
     order = [F.col(k).asc_nulls_first() for k in keys] + [F.col("_v").asc()]
-    counted = (
-        values.repartitionByRange(parts, *order)
-        .groupBy(*keys, "_v")
-        .agg(F.count(F.lit(1)).alias("_c"))
-        .withColumn("_p", F.spark_partition_id())
-    )
+    counted = values.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    counted = stored(counted.repartitionByRange(parts, *order).withColumn("_p", F.spark_partition_id()), "value_slices")
 
     # Slice sizes per (partition, group); their running sum in partition order
     # is the number of the group's values held by earlier slices.

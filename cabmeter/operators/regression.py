@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabmeter.functions.stats import intercept, pairs, slope
@@ -39,9 +39,15 @@ def price_fit_by_route(cleaned: DataFrame, min_trips: int = 10, y: str = "total_
     )
 
 
-def sample_rows(df: DataFrame, n: int = 100_000, seed: int = 42, margin_sigmas: float = 10.0) -> DataFrame:
+def sample_rows(
+    df: DataFrame, n: int = 100_000, seed: int = 42, margin_sigmas: float = 10.0, row: Column | None = None
+) -> DataFrame:
     """A uniform sample of exactly min(n, rows) rows without replacement, repeatable by seed.
 
+    ``row`` names each row for good, as ``files.file_row()`` does for stored tables;
+    the same seed then draws the same rows on any cluster. Without it the draw
+    also depends on how the input is split.
+
     Every row draws a uniform key; the sample is the n smallest keys. To keep the
     final top-n merge small on a big table, rows are first thinned to keys below
     a threshold t = (n + margin_sigmas * sqrt(n) + margin_sigmas^2) / rows, which
@@ -53,14 +59,15 @@ def sample_rows(df: DataFrame, n: int = 100_000, seed: int = 42, margin_sigmas:
     rows = df.agg(F.count(F.lit(1)).cast("double")).scalar()
     wanted = float(n) + margin_sigmas * math.sqrt(n) + margin_sigmas**2
     threshold = F.least(F.lit(1.0), F.lit(wanted) / rows)
-    keyed = df.withColumn("_key", F.rand(seed))
+    drawn = F.rand(seed) if row is None else F.shiftrightunsigned(F.xxhash64(F.lit(seed), row), 11) / F.lit(float(1 << 53))
+    keyed = df.withColumn("_key", drawn)
     return keyed.where(F.col("_key") <= threshold).orderBy("_key").limit(n).drop("_key")
 
 
-def price_predict(trips: DataFrame, n: int = 100_000, seed: int = 42) -> DataFrame:
+def price_predict(trips: DataFrame, n: int = 100_000, seed: int = 42, row: Column | None = None) -> DataFrame:
     """Samples trips and scores them with the raw price line: trip_distance, total_amount, price."""
     fit = price_fit(trips).select(F.struct("alpha", "beta")).scalar()
-    sample = sample_rows(trips, n, seed)
+    sample = sample_rows(trips, n, seed, row=row)
     return sample.select(
         "trip_distance",
         "total_amount",

@@ -170,7 +170,7 @@ def write_cleaned_trips(
     cleaned = with_year_month(remove_outliers(spark, base_dir))
     path = output or scratch_dir(spark, "cleaned_trips")
     write_partitioned(cleaned, path, fmt, "overwrite")
-    return read_partitioned(spark, path, fmt)
+    return read_partitioned(spark, path, fmt, schema=cleaned.schema)
 
 
 def outlier_report(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from cabmeter.operators import regression as R
 from cabmeter.operators import routes as RT
 from cabmeter.plans import tables
 from cabmeter.schema import BILLING_COLUMNS, DIMENSION_COLUMNS, FEATURE_COLUMNS, ROUTE, TRIP_COLUMNS
+from cabmeter.sources.files import file_row
 
 
 def top_value_by_count(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -116,11 +117,11 @@ def price_fit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sample_rows(spark: SparkSession, base_dir: str, n: int = 100_000, seed: int = 42) -> DataFrame:
-    return R.sample_rows(tables.trips(spark, base_dir).select(*TRIP_COLUMNS), n, seed)
+    return R.sample_rows(tables.trips(spark, base_dir), n, seed, row=file_row()).select(*TRIP_COLUMNS)
 
 
 def price_predict(spark: SparkSession, base_dir: str, n: int = 100_000, seed: int = 42) -> DataFrame:
-    return R.price_predict(tables.trips(spark, base_dir), n, seed)
+    return R.price_predict(tables.trips(spark, base_dir), n, seed, row=file_row())
 
 
 # ------------------------------------------------------------------ metrics report

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cabmeter.schema import PICKUP, TRIP_FIELDS
+from cabmeter.sources.files import stored
 
 LINE_SCHEMA = T.StructType(
     [
@@ -84,8 +85,12 @@ def parse_lines(lines: DataFrame, header_line: int = 1, header_text: str | None
     text = F.regexp_replace(F.col("line"), r"\r\z", "")
     base = lines.select("url", "line_no", "line", text.alias("_text"))
     if header_text is None:
-        headers = lines.where(F.col("line_no") == header_line).select(
-            F.col("url").alias("_hurl"), F.regexp_replace("line", r"\r\z", "").alias("_header")
+        # One short row for each file; stored, so that Spark sees its size and need not shuffle the text.
+        headers = stored(
+            lines.where(F.col("line_no") == header_line).select(
+                F.col("url").alias("_hurl"), F.regexp_replace("line", r"\r\z", "").alias("_header")
+            ),
+            "feed_headers",
         )
         joined = base.join(headers, base["url"].eqNullSafe(headers["_hurl"]), "left").drop("_hurl")
     else:
@@ -159,9 +164,21 @@ def fetch_urls_from_store(urls: DataFrame, store: DataFrame) -> DataFrame:
     return store.join(urls, on="url", how="left_semi").select("url", "line_no", "line")
 
 
+def complete(fetched: DataFrame) -> DataFrame:
+    """The fetched lines of URLs whose fetch reported no error."""
+    if "error" not in fetched.columns:
+        return fetched
+    broken = fetched.where(F.col("error").isNotNull()).select("url").distinct()
+    return fetched.join(broken, "url", "left_anti").select("url", "line_no", "line")
+
+
 def fetch_report(urls: DataFrame, fetched: DataFrame) -> DataFrame:
-    """Per listed URL: url, lines (fetched), status ('ok' or 'failed' when nothing came back)."""
-    counts = fetched.groupBy("url").agg(F.count("line").alias("lines"))
+    """Per listed URL: url, lines (fetched), status.
+
+    A URL is 'failed' when nothing came back or when its fetch broke off, however
+    many lines had arrived; these lines do not count.
+    """
+    counts = complete(fetched).groupBy("url").agg(F.count("line").alias("lines"))
     return (
         urls.join(counts, on="url", how="left")
         .select("url", F.coalesce("lines", F.lit(0)).cast("long").alias("lines"))
@@ -176,9 +193,11 @@ def _stream_url(url: str, batch_lines: int, timeout: float) -> Iterator[pd.DataF
     columns = ["url", "line_no", "line", "error"]
     try:
         with urllib.request.urlopen(url, timeout=timeout) as resp:
-            rows, n = [], 0
+            rows, n, size = [], 0, 0
+            told = resp.headers.get("Content-Length")
             for raw in resp:
                 n += 1
+                size += len(raw)
                 text = raw.decode("utf-8", errors="replace")
                 rows.append((url, n, text[:-1] if text.endswith("\n") else text, None))
                 if len(rows) >= batch_lines:
@@ -186,6 +205,8 @@ def _stream_url(url: str, batch_lines: int, timeout: float) -> Iterator[pd.DataF
                     rows = []
             if n == 0:
                 rows.append((url, None, None, "empty"))
+            elif told is not None and int(told) != size:
+                rows.append((url, None, None, f"{size} of {told} bytes"))
             if rows:
                 yield pd.DataFrame(rows, columns=columns)
     except Exception as exc:
@@ -231,7 +252,7 @@ def dominant_month_per_file(rows: DataFrame, key: str = "url", ts: str = PICKUP)
         order = F.struct(F.col("_c"), F.when(F.col(col).isNull(), 1).otherwise(0), -F.col(col))
         return per.groupBy(key).agg(F.max_by(F.col(col), order).alias(f"_top_{col}"))
 
-    winners = winner("year").join(winner("month"), on=key)
+    winners = stored(winner("year").join(winner("month"), on=key), "file_months")
     kept = dated.join(winners, on=key).where(
         (F.col("year") == F.col("_top_year")) & (F.col("month") == F.col("_top_month"))
     )

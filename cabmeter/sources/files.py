@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabmeter.schema import COORDINATE_COLUMNS, PARTITION_COLUMNS, TRIP_COLUMNS, TRIP_SCHEMA
@@ -23,6 +23,7 @@ READ_FORMATS = {"csv": "csv", "parquet": "parquet", "orc": "orc", "avro": AVRO_F
 WRITE_FORMATS = {"parquet": "parquet", "orc": "orc", "avro": AVRO_FORMAT}
 WRITE_MODES = ("overwrite", "append")
 
+
 def _format(name: str, allowed: dict) -> str:
     key = (name or "").strip().lower()
     if key not in allowed:
@@ -62,8 +63,8 @@ def read_csv(spark: SparkSession, path, schema=TRIP_SCHEMA) -> DataFrame:
     Every line is checked as the feed parser checks it: one trailing carriage
     return removed, exactly 18 comma-separated fields, surrounding double quotes
     dropped, no trimming, empty fields NULL, timestamps ``yyyy-MM-dd HH:mm:ss``
-    in UTC. Header lines, blank lines and lines that do not convert yield no
-    row. For another schema, Spark's CSV reader is used with that schema and
+    in UTC. The first line of each file is its header, whatever it says; blank
+    lines, repeated headers and lines that do not convert yield no row. For another schema, Spark's CSV reader is used with that schema and
     malformed lines dropped.
     """
     if schema != TRIP_SCHEMA:
@@ -76,10 +77,10 @@ def read_csv(spark: SparkSession, path, schema=TRIP_SCHEMA) -> DataFrame:
         )
     from cabmeter.sources.feed import parse_lines, records
 
-    lines = spark.read.option("recursiveFileLookup", "true").text(path).select(
-        F.col("_metadata.file_path").alias("url"),
-        F.lit(None).cast("long").alias("line_no"),
-        F.col("value").alias("line"),
+    # Read as CSV of one column, so that Spark leaves out each file's first line.
+    whole_lines = {"header": "true", "enforceSchema": "true", "sep": "\u0001", "quote": "", "recursiveFileLookup": "true"}
+    lines = spark.read.schema("line string").options(**whole_lines).csv(path).select(
+        F.lit(None).cast("string").alias("url"), F.lit(None).cast("long").alias("line_no"), "line"
     )
     return records(parse_lines(lines, header_text=",".join(TRIP_COLUMNS))).drop("url")
 
@@ -111,10 +112,16 @@ def write_partitioned(df: DataFrame, path: str, fmt: str = "parquet", mode: str
     write_table(df, path, fmt, mode, partition_by=PARTITION_COLUMNS, **kw)
 
 
-def read_partitioned(spark: SparkSession, path: str, fmt: str = "parquet", merge_schema: bool = False) -> DataFrame:
-    """Reads a year/month-partitioned table; ``year`` and ``month`` come from folder names as int."""
+def read_partitioned(spark: SparkSession, path: str, fmt: str = "parquet", merge_schema: bool = False, schema=None) -> DataFrame:
+    """Reads a year/month-partitioned table; ``year`` and ``month`` come from folder names as int.
+
+    Spark writes no file for an empty partitioned table; with its ``schema`` it
+    is read as empty, without one the read fails.
+    """
     source = _format(fmt, READ_FORMATS)
     reader = spark.read.format(source).option("basePath", path)
+    if schema is not None:
+        reader = reader.schema(schema)
     if merge_schema:
         reader = reader.option("mergeSchema", "true")
     df = reader.load(path)
@@ -139,6 +146,11 @@ def partition_row_counts(spark: SparkSession, path: str, fmt: str = "parquet") -
     return df.groupBy(*PARTITION_COLUMNS).agg(F.count(F.lit(1)).alias("rows"))
 
 
+def file_row() -> Column:
+    """Names a row of a stored Parquet table by its file and its position in it."""
+    return F.struct("_metadata.file_name", "_metadata.row_index")
+
+
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the session's shared checkpoint directory.
 
@@ -152,6 +164,16 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/cabmeter/{name}-{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Writes ``df`` once to a fresh scratch folder and reads it back.
+
+    Every use then sees the same rows, and Spark knows their size when it plans joins.
+    """
+    path = scratch_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def register_external_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet", schema: str | None = None) -> None:
     """Registers a partitioned folder as an external (unmanaged) table, partitioned by year and month."""
     source = _format(fmt, READ_FORMATS)

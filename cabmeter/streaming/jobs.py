@@ -13,7 +13,7 @@ stopped job resumes where it left off:
 * The cleaned route top cannot be maintained from bounded state, because
   exact quartile fences move with every row; ``trip_top_stream`` appends each
   micro-batch to an accumulated table (idempotently, keyed by batch id) and
-  recomputes the batch job over all rows seen.
+  runs the batch job over all rows seen at the end of the run.
 
 Queries run with ``availableNow`` triggers: they consume what has arrived and
 stop, which is how a scheduled incremental job runs.
@@ -33,9 +33,10 @@ from cabmeter.sources import feed as FD
 from cabmeter.sources.files import scratch_dir
 
 HEADER_TEXT = ",".join(TRIP_COLUMNS)
+FILES_PER_TRIGGER = 1000
 
 
-def trip_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
+def trip_stream(spark: SparkSession, path: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Trip records from Parquet files arriving under ``path`` (a folder or glob)."""
     return spark.readStream.schema(TRIP_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(path)
 
@@ -76,10 +77,10 @@ def ingest_month_stream(
         f"{checkpoint}/table",
     )
     _run(dated.where(~in_month).writeStream.format("parquet").option("path", strays), f"{checkpoint}/strays")
-    return spark.read.parquet(table), spark.read.parquet(strays)
+    return spark.read.schema(dated.schema).parquet(table), spark.read.schema(dated.schema).parquet(strays)
 
 
-def csv_line_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
+def csv_line_stream(spark: SparkSession, path: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Lines of CSV files arriving under ``path``, with the file they came from as ``url``."""
     lines = (
         spark.readStream.option("recursiveFileLookup", "true")
@@ -106,7 +107,8 @@ def ingest_csv_stream(lines: DataFrame, table: str, quarantine: str, checkpoint:
         f"{checkpoint}/table",
     )
     _run(FD.quarantine(parsed).writeStream.format("parquet").option("path", quarantine), f"{checkpoint}/quarantine")
-    return spark.read.parquet(table), spark.read.parquet(quarantine)
+    kept = rows.select(*TRIP_COLUMNS, *PARTITION_COLUMNS).schema
+    return spark.read.schema(kept).parquet(table), spark.read.schema(FD.quarantine(parsed).schema).parquet(quarantine)
 
 
 # ------------------------------------------------------------------ running aggregates
@@ -153,8 +155,9 @@ def trip_top_stream(trips: DataFrame, seen: str, output: str, checkpoint: str) -
     """Keeps the cleaned route top 10 over all rows seen; returns the latest result.
 
     Each micro-batch is appended to ``seen`` under its own batch partition with
-    dynamic overwrite (a replayed batch replaces itself), then the batch job
-    recomputes fences and the top over everything in ``seen``.
+    dynamic overwrite (a replayed batch replaces itself). When the run has taken
+    in what has arrived, the batch job computes fences and the top once over
+    everything in ``seen``.
     """
     spark = trips.sparkSession
 
@@ -166,10 +169,9 @@ def trip_top_stream(trips: DataFrame, seen: str, output: str, checkpoint: str) -
             .partitionBy("batch")
             .parquet(seen)
         )
-        all_rows = spark.read.parquet(seen).drop("batch")
-        trip_top(all_rows).write.mode("overwrite").parquet(output)
 
     _run(trips.writeStream.foreachBatch(update), checkpoint)
+    trip_top(spark.read.schema(trips.schema).parquet(seen)).write.mode("overwrite").parquet(output)
     return spark.read.parquet(output)
 
 
