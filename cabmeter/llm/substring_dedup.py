@@ -99,7 +99,7 @@ def _repeated(window: np.ndarray, rank: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 def _seed(batches: Iterator[pa.RecordBatch], length: int, cells: int) -> Iterator[pa.RecordBatch]:
     hashes = WordHashes()
-    for part in text_slices(batches, "text", 16 << 20):
+    for part in text_slices(batches, "text", 6 << 20):
         found = [windows(t.split(), length, hashes) for t in as_bytes(part.column("text"))]
         counts = np.array([len(w) for _, w in found], np.int64)
         if not counts.sum():
