@@ -23,6 +23,7 @@ from cabmeter.llm.batches import stored, text_slices
 WORD = re.compile(r"[^\W\d_]+")
 ORDERS = (4, 3, 2, 1)
 SAMPLE = 500
+LANES = 64
 CACHED = 1 << 18
 UNKNOWN = "und"
 
@@ -43,7 +44,7 @@ class LanguageModel:
                 words.setdefault(word, np.zeros(len(self.languages)))[i] += n
         self.rows: dict[str, int] = {w: i for i, w in enumerate(words)}
         self.known = len(self.rows)
-        self.scores = self._logs(np.array([*words.values()]).reshape(-1, len(self.languages)))
+        self.scores = self._logs(np.array([*words.values()]).reshape(len(words), len(self.languages)))
         self.grams = {}
         for order in ORDERS:
             sums: dict[str, np.ndarray] = {}
@@ -53,7 +54,7 @@ class LanguageModel:
                         sums[gram] = sums[gram] + n
                     else:
                         sums[gram] = n
-            self.grams[order] = dict(zip(sums, self._logs(np.array([*sums.values()]).reshape(-1, len(self.languages)))))
+            self.grams[order] = dict(zip(sums, self._logs(np.array([*sums.values()]).reshape(len(sums), len(self.languages)))))
 
     @staticmethod
     def _logs(counts: np.ndarray) -> np.ndarray:
@@ -101,9 +102,11 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
     Rows without a text or language teach nothing.
     """
     named = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    rows = named.select(F.col(lang_col).alias("lang"), F.col(id_col).alias("id")).withColumn("place", F.row_number().over(order))
-    chosen = stored(rows.where(F.col("place") <= sample).select("lang", "id").distinct(), "language_sample")
+    rows = named.select(F.col(lang_col).alias("lang"), F.col(id_col).alias("id"), F.pmod(F.xxhash64(id_col), F.lit(LANES)).alias("lane"))
+    for group in (["lang", "lane"], ["lang"]):  # first in lanes, so that a common language is not ranked in one task
+        place = F.row_number().over(Window.partitionBy(*group).orderBy(F.xxhash64("id"), "id"))
+        rows = rows.withColumn("place", place).where(F.col("place") <= sample).drop("place")
+    chosen = stored(rows.select("lang", "id").distinct(), "language_sample")
     texts = named.select(F.col(lang_col).alias("lang"), F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(chosen, ["lang", "id"])
     counted = texts.select("text", "lang").mapInArrow(_count, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
     counts: dict[str, dict[str, int]] = {}
