@@ -26,7 +26,7 @@ from cabmeter.llm.batches import int_lists, text_slices
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
 LONG = 256
-CACHED = 1 << 19
+CACHED = 1 << 18
 NONE = np.iinfo(np.int64).max
 PLACE = 32
 
