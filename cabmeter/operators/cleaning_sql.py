@@ -108,6 +108,17 @@ SELECT * FROM route_max
 ORDER BY total_amount DESC, PULocationID ASC NULLS FIRST, DOLocationID ASC NULLS FIRST
 LIMIT 10"""
 
+ROUTE_OUTLIER_SHARE_SQL = f"""WITH {VALID_FEATURES_CTE}, {FENCES_CTE}, {FLAGS_CTE}
+SELECT PULocationID, DOLocationID, count(*) AS valid_trips,
+       count(*) FILTER (WHERE grp_minutes_per_distance_out) AS grp_minutes_per_distance_out,
+       count(*) FILTER (WHERE grp_price_per_distance_out) AS grp_price_per_distance_out,
+       count(*) FILTER (WHERE grp_trip_distance_out) AS grp_trip_distance_out,
+       count(*) FILTER (WHERE f.minutes_per_distance_out) AS minutes_per_distance_out,
+       count(*) FILTER (WHERE f.price_per_distance_out) AS price_per_distance_out,
+       count(*) FILTER (WHERE NOT (grp_minutes_per_distance_out OR grp_price_per_distance_out OR grp_trip_distance_out
+                                   OR f.minutes_per_distance_out OR f.price_per_distance_out)) / count(*) AS kept_share
+FROM flagged f GROUP BY PULocationID, DOLocationID"""
+
 CLEANING_SUMMARY_SQL = f"""WITH {CLEANED_CTE}, {ROUTE_MAX_CTE}
 SELECT (SELECT count(*) FROM trips) AS raw_rows,
        (SELECT count(*) FROM valid) AS valid_rows,

@@ -85,3 +85,21 @@ n AS (SELECT url, count(line) AS lines FROM feed_lines GROUP BY url)
 SELECT listed.url, CAST(coalesce(n.lines, 0) AS BIGINT) AS lines,
        CASE WHEN coalesce(n.lines, 0) > 0 THEN 'ok' ELSE 'failed' END AS status
 FROM listed LEFT JOIN n USING (url)"""
+
+FEED_MONTH_CHECK_SQL = f"""WITH {PARSED_CTE},
+rec AS (
+  SELECT url, year(tpep_pickup_datetime AT TIME ZONE 'UTC') AS y, month(tpep_pickup_datetime AT TIME ZONE 'UTC') AS m
+  FROM parsed WHERE reason IS NULL
+),
+years AS (SELECT url, y, row_number() OVER (PARTITION BY url ORDER BY count(*) DESC, y NULLS FIRST) AS i FROM rec GROUP BY url, y),
+months AS (SELECT url, m, row_number() OVER (PARTITION BY url ORDER BY count(*) DESC, m NULLS FIRST) AS i FROM rec GROUP BY url, m),
+found AS (
+  SELECT rec.url, printf('%04d-%02d', any_value(years.y), any_value(months.m)) AS found_month, count(*) AS records,
+         count(*) FILTER (WHERE (rec.y = years.y AND rec.m = months.m) IS NOT TRUE) AS stray_records
+  FROM rec JOIN years ON years.url = rec.url AND years.i = 1 JOIN months ON months.url = rec.url AND months.i = 1
+  GROUP BY rec.url
+)
+SELECT file_id, url, service_month, found_month, coalesce(records, 0) AS records, coalesce(stray_records, 0) AS stray_records,
+       CASE WHEN records IS NULL THEN 'empty' WHEN service_month IS NULL THEN 'unclaimed'
+            WHEN service_month = found_month THEN 'match' ELSE 'mismatch' END AS status
+FROM feed_files LEFT JOIN found USING (url) WHERE lower(file_format) = 'csv'"""

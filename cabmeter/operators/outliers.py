@@ -17,7 +17,10 @@ are one row, attached as a scalar subquery.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabmeter.functions.numeric import ratio
@@ -46,6 +49,7 @@ def fences(
     global_names=GLOBAL_FEATURES,
     multiplier: float = FENCE_MULTIPLIER,
     accuracy: int | None = None,
+    by=(),
 ) -> DataFrame:
     """Route and whole-table fences from one quartile computation.
 
@@ -53,7 +57,8 @@ def fences(
     and one per whole-table feature (keyed by scope 'all'), so all five tests
     share one scan, one range shuffle and one set of slice tables. Columns:
     scope ('route' or 'all'), PULocationID, DOLocationID, feature, n, q1, q3,
-    low, high; the route IDs are NULL for scope 'all'.
+    low, high; the route IDs are NULL for scope 'all'. With columns in ``by``, each
+    of their values counts as a table of its own, and they come first.
     """
     null_id = F.lit(None).cast("int")
     names = [*route_names, *global_names]
@@ -65,13 +70,14 @@ def fences(
         )
         for i, f in enumerate(names)
     ]
-    stacked = features.select(F.inline(F.array(*structs)))
-    found = quartile_fences(stacked, [*ROUTE, "test"], "value", multiplier, accuracy)
+    stacked = features.select(*by, F.inline(F.array(*structs)))
+    found = quartile_fences(stacked, [*by, *ROUTE, "test"], "value", multiplier, accuracy)
     return found.select(
+        *by,
         F.when(F.col("test") < len(route_names), "route").otherwise("all").alias("scope"),
         *ROUTE,
         F.element_at(F.array(*map(F.lit, names)), F.col("test") + 1).alias("feature"),
-        *(c for c in found.columns if c not in (*ROUTE, "test")),
+        *(c for c in found.columns if c not in (*by, *ROUTE, "test")),
     )
 
 
@@ -102,21 +108,26 @@ def _out(value, low, high):
     return (v < low) | (v > high)
 
 
-def _with_route_flags(features: DataFrame, fence_table: DataFrame, names) -> DataFrame:
-    """Adds ``grp_<feature>_out`` from the route rows of a fence table (NULL-safe route join)."""
-    wide = fence_table.where(F.col("scope") == "route").groupBy(*ROUTE).agg(
+def _with_group_flags(features: DataFrame, fence_table: DataFrame, names, keys, prefix: str) -> DataFrame:
+    """Adds ``<prefix><feature>_out`` from fences with one row per group of ``keys`` and feature (NULL-safe join)."""
+    wide = fence_table.groupBy(*keys).agg(
         *[F.max(F.when(F.col("feature") == f, F.col(b))).alias(f"_{b}_{f}") for f in names for b in ("low", "high")]
     )
-    w = wide.withColumnsRenamed({k: f"_fence_{k}" for k in ROUTE})
+    w = wide.withColumnsRenamed({k: f"_fence_{k}" for k in keys})
     cond = None
-    for k in ROUTE:
+    for k in keys:
         term = features[k].eqNullSafe(w[f"_fence_{k}"])
         cond = term if cond is None else cond & term
     joined = features.join(w, cond, "left")
-    flags = {f"grp_{f}_out": _out(f, F.col(f"_low_{f}"), F.col(f"_high_{f}")) for f in names}
+    flags = {f"{prefix}{f}_out": _out(f, F.col(f"_low_{f}"), F.col(f"_high_{f}")) for f in names}
     return joined.withColumns(flags).select(*features.columns, *flags)
 
 
+def _with_route_flags(features: DataFrame, fence_table: DataFrame, names, by=()) -> DataFrame:
+    """Adds ``grp_<feature>_out`` from the route rows of a fence table."""
+    return _with_group_flags(features, fence_table.where(F.col("scope") == "route"), names, [*by, *ROUTE], "grp_")
+
+
 def _with_global_flags(features: DataFrame, fence_table: DataFrame, names) -> DataFrame:
     """Adds ``<feature>_out`` from the whole-table rows of a fence table, attached as one scalar subquery."""
     row = fence_table.where(F.col("scope") == "all").agg(
@@ -157,36 +168,61 @@ def flag_outliers(
     features: DataFrame,
     multiplier: float = FENCE_MULTIPLIER,
     accuracy: int | None = None,
+    by=(),
 ) -> DataFrame:
     """All five flags on the same rows: three route flags, then two whole-table flags.
 
     The fence table (one row per route and feature, plus two) is computed once
     and stored under the session's checkpoint directory, so the route join and
     the whole-table scalar both read that small table instead of recomputing the
-    quartiles; this runs the fence job when the flags are defined.
+    quartiles; this runs the fence job when the flags are defined. With columns in
+    ``by``, each of their values is judged as a table of its own.
     """
-    table = stored(fences(features, ROUTE_FEATURES, GLOBAL_FEATURES, multiplier, accuracy), "fences")
-    grouped = _with_route_flags(features, table, ROUTE_FEATURES)
+    table = stored(fences(features, ROUTE_FEATURES, GLOBAL_FEATURES, multiplier, accuracy, by), "fences")
+    grouped = _with_route_flags(features, table, ROUTE_FEATURES, by)
+    if by:
+        return _with_group_flags(grouped, table.where(F.col("scope") == "all"), GLOBAL_FEATURES, by, "")
     return _with_global_flags(grouped, table, GLOBAL_FEATURES)
 
 
 FLAG_COLUMNS = [f"grp_{f}_out" for f in ROUTE_FEATURES] + [f"{f}_out" for f in GLOBAL_FEATURES]
 
 
+def within_fences() -> Column:
+    """True for a flagged row that is out in none of the five tests."""
+    return reduce(and_, [~F.col(f) for f in FLAG_COLUMNS])
+
+
+def route_outlier_share(trips: DataFrame) -> DataFrame:
+    """Per route: valid trips, how many fail each of the five tests, and the share that cleaning keeps.
+
+    A trip that fails several tests counts in each. Sorted by ``kept_share``, the
+    routes that cleaning hits hardest come first.
+    """
+    kept = F.count_if(F.coalesce(within_fences(), F.lit(False)))
+    return (
+        flag_outliers(cleaning_features(trips))
+        .groupBy(*ROUTE)
+        .agg(
+            F.count(F.lit(1)).alias("valid_trips"),
+            *[F.count_if(F.col(f)).alias(f) for f in FLAG_COLUMNS],
+            (kept / F.count(F.lit(1))).alias("kept_share"),
+        )
+    )
+
+
 def remove_outliers(
     trips: DataFrame,
     multiplier: float = FENCE_MULTIPLIER,
     accuracy: int | None = None,
+    by=(),
 ) -> DataFrame:
     """Valid trips outside none of the five fences, with exactly the input's columns.
 
     ``accuracy=None`` uses exact discrete quartiles; an integer uses
     ``percentile_approx`` at that accuracy (10,000 bounds the rank error to
-    n / 10,000 with fixed memory per group).
+    n / 10,000 with fixed memory per group). With ``by=["year", "month"]`` each
+    month is cleaned on its own, all of them in one pass.
     """
-    flagged = flag_outliers(cleaning_features(trips), multiplier, accuracy)
-    keep = None
-    for f in FLAG_COLUMNS:
-        term = ~F.col(f)
-        keep = term if keep is None else keep & term
-    return flagged.where(keep).select(*trips.columns)
+    flagged = flag_outliers(cleaning_features(trips), multiplier, accuracy, by)
+    return flagged.where(within_fences()).select(*trips.columns)

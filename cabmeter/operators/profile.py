@@ -29,9 +29,9 @@ def _top_value(counts: DataFrame, column: str) -> DataFrame:
     )
 
 
-def year_month_counts(trips: DataFrame, ts: str = PICKUP) -> DataFrame:
-    """Rows per (year, month) of the pickup in UTC; NULL pickups form one row."""
-    return trips.groupBy(utc_year(ts).alias("year"), utc_month(ts).alias("month")).agg(F.count(F.lit(1)).alias("_n"))
+def year_month_counts(trips: DataFrame, ts: str = PICKUP, keys=()) -> DataFrame:
+    """Rows per (year, month) of the pickup in UTC, within ``keys``; NULL pickups form one row."""
+    return trips.groupBy(*keys, utc_year(ts).alias("year"), utc_month(ts).alias("month")).agg(F.count(F.lit(1)).alias("_n"))
 
 
 def top_value_by_count(trips: DataFrame, ts: str = PICKUP) -> DataFrame:

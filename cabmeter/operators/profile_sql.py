@@ -210,3 +210,22 @@ SELECT ym.* FROM ym JOIN top_pair USING (year, month)"""
 
 WRITE_CLEANED_TRIPS_SQL = f"""WITH {CLEANED_CTE}
 SELECT *, {YEAR} AS year, {MONTH} AS month FROM cleaned"""
+
+LEGACY_GPS_GAPS_SQL = """
+SELECT CAST(hour(tpep_pickup_datetime AT TIME ZONE 'UTC') AS INTEGER) AS hour, count(*) AS trips,
+       count(*) FILTER (WHERE (pickup_longitude = 0 AND pickup_latitude = 0)
+                           OR (dropoff_longitude = 0 AND dropoff_latitude = 0)) AS gap_trips,
+       gap_trips / count(*) AS gap_share
+FROM trips_legacy WHERE tpep_pickup_datetime IS NOT NULL GROUP BY 1"""
+
+ZONE_BALANCE_HOURLY_SQL = f"""WITH kept AS ({DOMINANT_MONTH_FILTER_SQL}),
+moves AS (
+  SELECT PULocationID AS zone, date_trunc('hour', tpep_pickup_datetime) AS hour_start, 1 AS dep, 0 AS arr FROM kept
+  UNION ALL SELECT DOLocationID, date_trunc('hour', tpep_dropoff_datetime), 0, 1 FROM kept
+),
+hours AS (
+  SELECT zone, hour_start, CAST(sum(dep) AS BIGINT) AS departures, CAST(sum(arr) AS BIGINT) AS arrivals
+  FROM moves GROUP BY ALL
+)
+SELECT *, CAST(sum(arrivals - departures) OVER (PARTITION BY zone ORDER BY hour_start NULLS FIRST) AS BIGINT) AS balance
+FROM hours"""

@@ -8,12 +8,12 @@ and every ranking ends with the route so ties break deterministically.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabmeter.operators.features import valid_trips
 from cabmeter.operators.outliers import remove_outliers
-from cabmeter.schema import ROUTE
+from cabmeter.schema import PARTITION_COLUMNS, ROUTE
 
 def route_order():
     """Route ascending, NULL zones first: the final tie-break of every ranking."""
@@ -44,6 +44,24 @@ def trip_top(trips: DataFrame, k: int = 10, accuracy: int | None = None) -> Data
     return rank_by_total(route_max_amount(remove_outliers(trips, accuracy=accuracy)), k)
 
 
+def monthly_route_top(trips: DataFrame, k: int = 10, min_trips: int = 2) -> DataFrame:
+    """The ``trip_top`` of every (year, month) of a trip table, each month cleaned on its own.
+
+    Columns: year, month, rank (from 1), the route and its highest total. A month's
+    rows depend on no other month, so loading another file leaves them as they are.
+    """
+    month = Window.partitionBy(*PARTITION_COLUMNS).orderBy(F.col("total_amount").desc_nulls_last(), *route_order())
+    return (
+        remove_outliers(trips, by=PARTITION_COLUMNS)
+        .groupBy(*PARTITION_COLUMNS, *ROUTE)
+        .agg(F.max("total_amount").alias("total_amount"), F.count("total_amount").alias("_n"))
+        .where(F.col("_n") > min_trips)
+        .withColumn("rank", F.row_number().over(month))
+        .where(F.col("rank") <= k)
+        .select(*PARTITION_COLUMNS, "rank", *ROUTE, "total_amount")
+    )
+
+
 def route_stats(trips: DataFrame, min_trips: int = 10) -> DataFrame:
     """Per route of valid trips (no fare test): mean and max of distance, total and
     duration, and the trip count; routes with more than ``min_trips`` trips.

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cabmeter.operators import neighbourhood as N
 from cabmeter.operators import outliers as O
+from cabmeter.operators import price_model as PM
 from cabmeter.operators import regression as R
 from cabmeter.operators import routes as RT
 from cabmeter.operators.features import with_year_month
@@ -67,6 +68,16 @@ def global_fences(spark: SparkSession, base_dir: str) -> DataFrame:
     return O.global_fences(O.cleaning_features(tables.trips(spark, base_dir)))
 
 
+def route_outlier_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per route, the valid trips that fail each outlier test and the share kept."""
+    return O.route_outlier_share(tables.trips(spark, base_dir))
+
+
+def price_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Prices of cleaned trips from day 25 of a month on, learned from the days before."""
+    return PM.price_late_trips(remove_outliers(spark, base_dir))
+
+
 def route_max_amount(spark: SparkSession, base_dir: str) -> DataFrame:
     """Largest cleaned total per route with more than two cleaned trips, unranked."""
     return RT.route_max_amount(remove_outliers(spark, base_dir))
@@ -135,9 +146,7 @@ def cleaning_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     trips = tables.trips(spark, base_dir)
     features = O.cleaning_features(trips)
     flagged = O.flag_outliers(features)
-    keep = None
-    for f in O.FLAG_COLUMNS:
-        keep = ~F.col(f) if keep is None else keep & ~F.col(f)
+    keep = O.within_fences()
     per_route = (
         flagged.groupBy(*ROUTE)
         .agg(

@@ -15,6 +15,7 @@ from cabmeter.operators import months as M
 from cabmeter.operators import profile as P
 from cabmeter.operators import regression as R
 from cabmeter.operators import routes as RT
+from cabmeter.operators import zones as Z
 from cabmeter.plans import tables
 from cabmeter.schema import BILLING_COLUMNS, DIMENSION_COLUMNS, FEATURE_COLUMNS, ROUTE, TRIP_COLUMNS
 from cabmeter.sources.files import file_row
@@ -112,6 +113,14 @@ def stray_month_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.stray_month_rows(tables.trips(spark, base_dir))
 
 
+def zone_balance_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Z.zone_balance_hourly(M.dominant_month_filter(tables.trips(spark, base_dir)))
+
+
+def legacy_gps_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Z.position_gaps_hourly(tables.trips_legacy(spark, base_dir))
+
+
 def price_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.price_fit(tables.trips(spark, base_dir))
 

@@ -235,24 +235,72 @@ def fetch_urls_remote(urls: DataFrame, batch_lines: int = 10_000, timeout: float
 # ------------------------------------------------------------------ per-file dominant month
 
 
-def dominant_month_per_file(rows: DataFrame, key: str = "url", ts: str = PICKUP) -> DataFrame:
-    """Keeps each file's rows in its dominant year and dominant month (chosen independently).
+def _file_months(counts: DataFrame, key: str) -> DataFrame:
+    """Each file's most frequent year and, chosen apart, month: key, _top_year, _top_month.
 
-    Ties go to the smaller value; NULL pickups are candidates but never match.
-    The winners are computed from a (file, year, month) count table -- one row
-    per file and month -- and joined back on the file key.
+    ``counts`` has one row (key, year, month, _n) per file and month. Ties go to the
+    smaller value, NULL being the smallest.
     """
-    from cabmeter.functions.time import utc_month, utc_year
-
-    dated = rows.withColumn("year", utc_year(ts)).withColumn("month", utc_month(ts))
-    counts = dated.groupBy(key, "year", "month").agg(F.count(F.lit(1)).alias("_n"))
 
     def winner(col: str) -> DataFrame:
         per = counts.groupBy(key, col).agg(F.sum("_n").alias("_c"))
         order = F.struct(F.col("_c"), F.when(F.col(col).isNull(), 1).otherwise(0), -F.col(col))
         return per.groupBy(key).agg(F.max_by(F.col(col), order).alias(f"_top_{col}"))
 
-    winners = stored(winner("year").join(winner("month"), on=key), "file_months")
+    return winner("year").join(winner("month"), on=key)
+
+
+def month_check(files: DataFrame, rows: DataFrame) -> DataFrame:
+    """Compares the service month that each listed file claims with the one its records show.
+
+    Columns: file_id, url, service_month (the claim), found_month (YYYY-MM), records,
+    stray_records (those outside the found month) and status: 'empty' without a
+    record, 'unclaimed' without a claim, else 'match' or 'mismatch'. A URL listed
+    twice gives two rows, each with its own claim.
+    """
+    from cabmeter.operators.profile import year_month_counts
+
+    counts = stored(year_month_counts(rows, keys=["url"]), "file_month_counts")
+    months = _file_months(counts, "url")
+    in_month = F.coalesce((F.col("year") == F.col("_top_year")) & (F.col("month") == F.col("_top_month")), F.lit(False))
+    found = (
+        counts.join(months, "url")
+        .groupBy("url", "_top_year", "_top_month")
+        .agg(F.sum("_n").alias("records"), F.sum(F.when(in_month, 0).otherwise(F.col("_n"))).alias("stray_records"))
+        .withColumn(
+            "found_month",
+            F.when(
+                F.col("_top_year").isNotNull() & F.col("_top_month").isNotNull(),
+                F.format_string("%04d-%02d", "_top_year", "_top_month"),
+            ),
+        )
+    )
+    status = (
+        F.when(F.col("records") == 0, "empty")
+        .when(F.col("service_month").isNull(), "unclaimed")
+        .when(F.col("service_month") == F.col("found_month"), "match")
+        .otherwise("mismatch")
+    )
+    return (
+        files.select("file_id", "url", "service_month")
+        .join(found, "url", "left")
+        .withColumns({c: F.coalesce(c, F.lit(0).cast("long")) for c in ("records", "stray_records")})
+        .select("file_id", "url", "service_month", "found_month", "records", "stray_records", status.alias("status"))
+    )
+
+
+def dominant_month_per_file(rows: DataFrame, key: str = "url", ts: str = PICKUP) -> DataFrame:
+    """Keeps each file's rows in its dominant year and dominant month (chosen independently).
+
+    Ties go to the smaller value; NULL pickups are candidates but never match.
+    The winners are computed from a (file, year, month) count table -- one row
+    per file and month -- and joined back on the file key.
+    """
+    from cabmeter.operators.features import with_year_month
+    from cabmeter.operators.profile import year_month_counts
+
+    dated = with_year_month(rows, ts)
+    winners = stored(_file_months(year_month_counts(rows, ts, keys=[key]), key), "file_months")
     kept = dated.join(winners, on=key).where(
         (F.col("year") == F.col("_top_year")) & (F.col("month") == F.col("_top_month"))
     )
