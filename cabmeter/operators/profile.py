@@ -7,7 +7,7 @@ no profile ever collects to the driver while planning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabmeter.functions.numeric import bucket_index, bucket_label
@@ -53,14 +53,18 @@ def profile_nulls(df: DataFrame, columns=None) -> DataFrame:
     return df.agg(*[F.count_if(F.col(c).isNull()).alias(f"{c}_nulls") for c in columns])
 
 
+def distinct_estimate(column: str, bits: int = 12) -> Column:
+    """Aggregate: the approximate number of distinct non-null values."""
+    sketch = F.hll_sketch_agg(F.when(F.col(column).isNotNull(), F.xxhash64(column)), bits)
+    return F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("long")
+
+
 def profile_distinct(df: DataFrame, columns=None, bits: int = 12) -> DataFrame:
     """One row: approximate distinct non-null count ``<col>_count``.
 
     The sketches keep small sets as they are, so small counts are exact.
     """
-    columns = columns or df.columns
-    sketches = {c: F.hll_sketch_agg(F.when(F.col(c).isNotNull(), F.xxhash64(c)), bits) for c in columns}
-    return df.agg(*[F.coalesce(F.hll_sketch_estimate(s), F.lit(0)).cast("long").alias(f"{c}_count") for c, s in sketches.items()])
+    return df.agg(*[distinct_estimate(c, bits).alias(f"{c}_count") for c in columns or df.columns])
 
 
 def profile_distinct_exact(df: DataFrame, columns=None) -> DataFrame:
@@ -69,28 +73,20 @@ def profile_distinct_exact(df: DataFrame, columns=None) -> DataFrame:
     return df.agg(*[F.count_distinct(c).alias(f"{c}_count") for c in columns])
 
 
+def summary(column: str) -> dict[str, Column]:
+    """Aggregates: count, mean, stddev (sample), min and max of a column as double."""
+    x = F.col(column).cast("double")
+    return {"count": F.count(x), "mean": F.avg(x), "stddev": F.stddev_samp(x), "min": F.min(x), "max": F.max(x)}
+
+
 def describe(df: DataFrame, columns) -> DataFrame:
     """Typed summary: column, count, mean, stddev (sample), min, max -- one aggregation."""
-    aggs = []
-    for c in columns:
-        x = F.col(c).cast("double")
-        aggs += [
-            F.count(x).alias(f"{c}__count"),
-            F.avg(x).alias(f"{c}__mean"),
-            F.stddev_samp(x).alias(f"{c}__stddev"),
-            F.min(x).alias(f"{c}__min"),
-            F.max(x).alias(f"{c}__max"),
-        ]
-    wide = df.agg(*aggs)
+    wide = df.agg(*[agg.alias(f"{c}__{name}") for c in columns for name, agg in summary(c).items()])
     rows = F.array(
         *[
             F.struct(
                 F.lit(c).alias("column"),
-                F.col(f"{c}__count").alias("count"),
-                F.col(f"{c}__mean").alias("mean"),
-                F.col(f"{c}__stddev").alias("stddev"),
-                F.col(f"{c}__min").alias("min"),
-                F.col(f"{c}__max").alias("max"),
+                *[F.col(f"{c}__{name}").alias(name) for name in summary(c)],
             )
             for c in columns
         ]
@@ -130,16 +126,19 @@ def event_rate_summary(hourly: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- correlations
 
 
+def correlations() -> dict[str, Column]:
+    """Aggregates over ``trip_features``: Pearson r of four feature pairs."""
+    return {
+        "corr_gap_distance": pearson("DOLocationID_PULocationID_distance", "trip_distance"),
+        "corr_distance_duration": pearson("trip_distance", "duration_minutes"),
+        "corr_distance_total": pearson("trip_distance", "total_amount"),
+        "corr_duration_total": pearson("duration_minutes", "total_amount"),
+    }
+
+
 def feature_correlations(trips: DataFrame) -> DataFrame:
     """Pearson r of four feature pairs over unfiltered trips, in one aggregation."""
-    f = trip_features(trips)
-    gap = "DOLocationID_PULocationID_distance"
-    return f.agg(
-        pearson(gap, "trip_distance").alias("corr_gap_distance"),
-        pearson("trip_distance", "duration_minutes").alias("corr_distance_duration"),
-        pearson("trip_distance", "total_amount").alias("corr_distance_total"),
-        pearson("duration_minutes", "total_amount").alias("corr_duration_total"),
-    )
+    return trip_features(trips).agg(*[r.alias(name) for name, r in correlations().items()])
 
 
 # ---------------------------------------------------------------- histograms

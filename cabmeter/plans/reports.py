@@ -1,12 +1,13 @@
 """Profiling jobs over the raw trip table of a data folder, and the metrics report.
 
 The report unions every profile into one long table (section, subject,
-metric, value) so a single action computes it; each section is one
-aggregation over a pruned scan of the trip table.
+metric, value); sections that aggregate the whole table share one scan of it.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ from cabmeter.operators import routes as RT
 from cabmeter.operators import zones as Z
 from cabmeter.plans import tables
 from cabmeter.schema import BILLING_COLUMNS, DIMENSION_COLUMNS, FEATURE_COLUMNS, ROUTE, TRIP_COLUMNS
-from cabmeter.sources.files import file_row
+from cabmeter.sources.files import file_row, stored
 
 
 def top_value_by_count(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -146,34 +147,44 @@ def _long(df: DataFrame, section: str, subject_cols, metrics) -> DataFrame:
     return df.select(F.lit(section).alias("section"), subject.alias("subject"), F.inline(cells))
 
 
+def _table_metrics(trips: DataFrame) -> DataFrame:
+    """The sections that need one row of aggregates each, all of them in one pass over the trips."""
+    cells = [("distinct", "", f"{c}_count", P.distinct_estimate(c)) for c in TRIP_COLUMNS]
+    cells += [("nulls", "", f"{c}_nulls", F.count_if(F.col(c).isNull())) for c in TRIP_COLUMNS]
+    for section, columns in (
+        ("describe_dimensions", DIMENSION_COLUMNS),
+        ("describe_billing", BILLING_COLUMNS),
+        ("describe_trip_features", FEATURE_COLUMNS),
+    ):
+        cells += [(section, c, metric, agg) for c in columns for metric, agg in P.summary(c).items()]
+    cells += [("correlations", "", name, r) for name, r in P.correlations().items()]
+    wide = P.trip_features(trips).agg(*[agg.cast("double").alias(f"_{i}") for i, (*_, agg) in enumerate(cells)])
+    rows = [
+        F.struct(
+            F.lit(section).alias("section"), F.lit(subject).alias("subject"), F.lit(metric).alias("metric"), F.col(f"_{i}").alias("value")
+        )
+        for i, (section, subject, metric, _) in enumerate(cells)
+    ]
+    return wide.select(F.inline(F.array(*rows)))
+
+
 def metrics_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole raw-table profile as one long table: section, subject, metric, value.
 
     Sections: distinct (approximate) and NULL counts per column; summary
     statistics of dimensions, billing and trip features; the hourly event-rate
     summary; the top 50 routes by mean and by maximum total; the four feature
-    correlations; the distance histogram.
+    correlations; the distance histogram. Reads the trips four times: route
+    statistics are stored first, since both route tops use them.
     """
     trips = tables.trips(spark, base_dir)
-    raw = trips.select(*TRIP_COLUMNS)
-    parts = []
-    d = P.profile_distinct(raw)
-    parts.append(_long(d, "distinct", [], d.columns))
-    n = P.profile_nulls(raw)
-    parts.append(_long(n, "nulls", [], n.columns))
-    stats = ["count", "mean", "stddev", "min", "max"]
-    parts.append(_long(P.describe(trips, DIMENSION_COLUMNS), "describe_dimensions", ["column"], stats))
-    parts.append(_long(P.describe(trips, BILLING_COLUMNS), "describe_billing", ["column"], stats))
-    parts.append(_long(P.describe(FT.with_ratios(trips), FEATURE_COLUMNS), "describe_trip_features", ["column"], stats))
-    parts.append(_long(P.event_rate_summary(P.event_rate_hourly(trips)), "event_rate", [], stats))
-    rs = RT.route_stats(trips)
-    route_metrics = [c for c in rs.columns if c not in ROUTE]
-    parts.append(_long(RT.top_routes_by(rs, "avg_total_amount", 50), "top_routes_by_avg", ROUTE, route_metrics))
-    parts.append(_long(RT.top_routes_by(rs, "max_total_amount", 50), "top_routes_by_max", ROUTE, route_metrics))
-    c = P.feature_correlations(trips)
-    parts.append(_long(c, "correlations", [], c.columns))
-    parts.append(_long(P.distance_histogram(trips), "distance_histogram", ["split", "trip_distance"], ["count", "percent"]))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    routes = stored(RT.route_stats(trips), "route_stats")
+    route_metrics = [c for c in routes.columns if c not in ROUTE]
+    parts = [
+        _table_metrics(trips),
+        _long(P.event_rate_summary(P.event_rate_hourly(trips)), "event_rate", [], ["count", "mean", "stddev", "min", "max"]),
+        _long(RT.top_routes_by(routes, "avg_total_amount", 50), "top_routes_by_avg", ROUTE, route_metrics),
+        _long(RT.top_routes_by(routes, "max_total_amount", 50), "top_routes_by_max", ROUTE, route_metrics),
+        _long(P.distance_histogram(trips), "distance_histogram", ["split", "trip_distance"], ["count", "percent"]),
+    ]
+    return reduce(DataFrame.unionByName, parts)
