@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cabmeter.sources.feed import BLANK_PATTERN, DOUBLE_PATTERN, INT_PATTERN, TIMESTAMP_PATTERN, _utc_timestamp
+from cabmeter.sources.feed import BLANK_PATTERN, DOUBLE_TEXT, INT_TEXT, TIMESTAMP_TEXT
 from cabmeter.sources.files import stored
 
 #: A comma and the field after it: quoted up to a closing quote that ends the field, else up to the next comma.
@@ -25,14 +25,26 @@ def _fields(text: Column) -> Column:
     return F.transform(found, lambda f: F.regexp_replace(f, r'^"([^"]*)"\z', "$1"))
 
 
+def _utc_timestamp(s: Column) -> Column:
+    """Parses ``yyyy-MM-dd HH:mm:ss`` as UTC; NULL when the fields form no valid time."""
+
+    def part(pos: int, n: int) -> Column:
+        return F.substring(s, pos, n).cast("int")
+
+    return F.try_make_timestamp(
+        part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2),
+        F.substring(s, 18, 2).cast("decimal(8,6)"), F.lit("UTC"),
+    )
+
+
 def _conversions(value: Column) -> dict[str, Column]:
     """The value as each type, from the narrowest on; NULL where it does not fit."""
-    whole = value.rlike(INT_PATTERN)
+    whole = value.rlike(rf"^{INT_TEXT}\z")
     return {
         "int": F.when(whole, value.try_cast("int")),
         "bigint": F.when(whole, value.try_cast("bigint")),
-        "double": F.when(value.rlike(DOUBLE_PATTERN), value.try_cast("double")),
-        "timestamp": F.when(value.rlike(TIMESTAMP_PATTERN), _utc_timestamp(value)),
+        "double": F.when(value.rlike(rf"^{DOUBLE_TEXT}\z"), value.try_cast("double")),
+        "timestamp": F.when(value.rlike(rf"^{TIMESTAMP_TEXT}\z"), _utc_timestamp(value)),
         "boolean": F.when(F.lower(value).isin("true", "false"), F.lower(value) == "true"),
     }
 

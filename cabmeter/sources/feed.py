@@ -1,9 +1,9 @@
 """The monthly CSV download feed: fetching listed files and parsing their lines.
 
 A feed lists file URLs (``feed_files``); a file's text arrives as rows of
-(url, line_no, line). Parsing is pure Spark SQL over those rows -- split,
-regular-expression checks and ``try_`` conversions -- so it runs in generated
-code on every executor and no file is ever held whole by one process:
+(url, line_no, line). Parsing is pure Spark SQL over those rows -- regular
+expressions and Spark's own CSV conversion -- so it runs on every executor and
+no file is ever held whole by one process:
 
 * ``parse_lines`` gives every line after the header either a typed trip record
   or a quarantine reason (``blank``, ``header``, ``field_count``,
@@ -19,7 +19,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,43 +36,26 @@ LINE_SCHEMA = T.StructType(
 )
 
 # Accepted text of a field, per target type (fields are never trimmed).
-INT_PATTERN = r"^[+-]?[0-9]+\z"
-DOUBLE_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
-QUOTED_PATTERN = r'^"(.*)"\z'
+INT_TEXT = r"[+-]?[0-9]+"
+DOUBLE_TEXT = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+TIMESTAMP_TEXT = r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
+FIELD_TEXT = {"int": INT_TEXT, "double": DOUBLE_TEXT, "timestamp": TIMESTAMP_TEXT, "string": "[^,]*"}
+# A whole record whose fields are empty or of accepted text.
+RECORD_PATTERN = "^" + ",".join(f"(?:{FIELD_TEXT[dtype.simpleString()]})?" for _, dtype in TRIP_FIELDS) + r"\z"
+QUOTED_PATTERN = r'(?<![^,])"([^,]*)"(?![^,])'
 BLANK_PATTERN = r"^\s*\z"
 FIELD_COUNT = len(TRIP_FIELDS)
-
-
-def _utc_timestamp(s: Column) -> Column:
-    """Parses ``yyyy-MM-dd HH:mm:ss`` as UTC; NULL when the fields form no valid time."""
-
-    def part(pos: int, n: int) -> Column:
-        return F.substring(s, pos, n).cast("int")
-
-    return F.try_make_timestamp(
-        part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2),
-        F.substring(s, 18, 2).cast("decimal(8,6)"), F.lit("UTC"),
-    )
-
-
-def _convert(field: Column, dtype: T.DataType) -> Column:
-    """The typed value of a non-empty field, or NULL when it does not convert."""
-    if isinstance(dtype, T.IntegerType):
-        return F.when(field.rlike(INT_PATTERN), field.try_cast("int"))
-    if isinstance(dtype, T.DoubleType):
-        return F.when(field.rlike(DOUBLE_PATTERN), field.try_cast("double"))
-    if isinstance(dtype, T.TimestampType):
-        return F.when(field.rlike(TIMESTAMP_PATTERN), _utc_timestamp(field))
-    return field
+# Fields come without their quotes; what does not convert marks the record.
+MARK = "_unconverted"
+CSV_OPTIONS = {"quote": "", "timestampFormat": "yyyy-MM-dd HH:mm:ss", "timeZone": "UTC", "columnNameOfCorruptRecord": MARK}
+CSV_SCHEMA = ", ".join(f"{name} {dtype.simpleString()}" for name, dtype in TRIP_FIELDS) + f", {MARK} string"
 
 
 def parse_lines(lines: DataFrame, header_line: int = 1, header_text: str | None = None) -> DataFrame:
     """Parses feed lines into trip records or quarantine reasons.
 
-    The result is a wide projection of many conversions; write it once (as the
-    ingest jobs do) before joining or aggregating it more than once, so the
-    optimizer works on a small plan and each line is parsed once.
+    Write the result once (as the ingest jobs do) before joining or aggregating
+    it more than once, so that each line is parsed once.
 
     Input columns: url, line_no, line. Output: url, line_no, line (as stored),
     reason (NULL for a record), then the 18 typed trip columns (NULL unless a
@@ -96,28 +79,9 @@ def parse_lines(lines: DataFrame, header_line: int = 1, header_text: str | None
     else:
         joined = base.withColumn("_header", F.lit(header_text))
 
-    # Three narrow projections -- field texts, typed values, then the verdict --
-    # so each conversion is generated once and referenced by name afterwards.
-    fields = F.split(F.col("_text"), ",", -1)
-    split = joined.select(
-        "url",
-        "line_no",
-        "line",
-        "_text",
-        "_header",
-        F.size(fields).alias("_nfields"),
-        *[F.regexp_replace(F.try_element_at(fields, F.lit(i + 1)), QUOTED_PATTERN, "$1").alias(f"_f{i}") for i in range(FIELD_COUNT)],
-    )
-    typed = split.select(
-        "*",
-        *[
-            F.when(F.col(f"_f{i}") == F.lit(""), F.lit(None).cast(dtype)).otherwise(_convert(F.col(f"_f{i}"), dtype)).alias(name)
-            for i, (name, dtype) in enumerate(TRIP_FIELDS)
-        ],
-    )
-    bad = F.lit(False)
-    for i, (name, _) in enumerate(TRIP_FIELDS):
-        bad = bad | ((F.col(f"_f{i}") != F.lit("")) & F.col(name).isNull())
+    # One expression converts all fields, so the plan stays small enough to compile wherever filters move it.
+    plain = F.regexp_replace("_text", QUOTED_PATTERN, "$1")
+    typed = joined.withColumn("_plain", plain).withColumn("_record", F.from_csv("_plain", CSV_SCHEMA, CSV_OPTIONS))
     is_header = F.col("line_no") == header_line
     if header_text is not None:
         is_header = F.col("_text") == F.lit(header_text)
@@ -125,17 +89,13 @@ def parse_lines(lines: DataFrame, header_line: int = 1, header_text: str | None
         F.when(is_header, F.lit("header_row"))
         .when(F.col("_text").rlike(BLANK_PATTERN), F.lit("blank"))
         .when(F.col("_text") == F.col("_header"), F.lit("header"))
-        .when(F.col("_nfields") != FIELD_COUNT, F.lit("field_count"))
-        .when(bad, F.lit("bad_value"))
+        .when(F.size(F.split("_text", ",", -1)) != FIELD_COUNT, F.lit("field_count"))
+        .when(~F.col("_plain").rlike(RECORD_PATTERN) | F.col(f"_record.{MARK}").isNotNull(), F.lit("bad_value"))
     )
     with_reason = typed.withColumn("reason", reason)
-    record = F.col("reason").isNull()
-    return with_reason.select(
-        "url",
-        "line_no",
-        "line",
-        "reason",
-        *[F.when(record, F.col(name)).alias(name) for name, _ in TRIP_FIELDS],
+    record = F.when(F.col("reason").isNull(), F.col("_record"))
+    return with_reason.withColumn("_record", record).select(
+        "url", "line_no", "line", "reason", *[F.col(f"_record.{name}").alias(name) for name, _ in TRIP_FIELDS]
     )
 
 

@@ -64,8 +64,8 @@ def read_csv(spark: SparkSession, path, schema=TRIP_SCHEMA) -> DataFrame:
     return removed, exactly 18 comma-separated fields, surrounding double quotes
     dropped, no trimming, empty fields NULL, timestamps ``yyyy-MM-dd HH:mm:ss``
     in UTC. The first line of each file is its header, whatever it says; blank
-    lines, repeated headers and lines that do not convert yield no row. For another schema, Spark's CSV reader is used with that schema and
-    malformed lines dropped.
+    lines, repeated headers and lines that do not convert yield no row. For another
+    schema, Spark's CSV reader is used with that schema and malformed lines dropped.
     """
     if schema != TRIP_SCHEMA:
         return (

@@ -59,6 +59,22 @@ def test_reasons_in_order(spark):
     assert str(r["tpep_pickup_datetime"]) == "2022-05-01 00:01:28"
 
 
+def test_values_that_do_not_convert(spark):
+    # Made-up values for the test: what a CSV reader might let through, and what it must.
+    bad = [("4.73", x) for x in ("NaN", "Infinity", "4.73d", "0x1p3", ".", "1e", '"4.73', '""4.73""')]
+    bad += [("142", x) for x in ("2147483648", "142.0", "1 42", "\u0661")]
+    bad += [("2022-05-01 00:01:28", x) for x in ("2022-02-30 00:01:28", "2022-05-01 24:00:00", "2022-05-01", "2022-05-01T00:01:28")]
+    good = [("4.73", x) for x in ("4.", ".73", "+4e0", '"4.73"', '""', "")]
+    good += [("142", "-2147483648"), ("142", "0142"), (",N,", ',"N",'), (",N,", ",a \\ 'b,"), (",N,", ',a"b,')]
+    texts = [HEADER, *(GOOD.replace(old, new, 1) for old, new in bad + good)]
+    parsed = FD.parse_lines(lines_df(spark, "u1", texts))
+    assert {(r["line_no"], r["reason"]) for r in FD.quarantine(parsed).collect()} == {(i + 2, "bad_value") for i in range(len(bad))}
+    rows = [r for r in parsed.orderBy("line_no").collect() if r["reason"] is None]
+    assert [r["trip_distance"] for r in rows[:6]] == [4.0, 0.73, 4.0, 4.73, None, None]
+    assert [r["PULocationID"] for r in rows[6:8]] == [-2147483648, 142]
+    assert [r["store_and_fwd_flag"] for r in rows[8:]] == ["N", "a \\ 'b", 'a"b']
+
+
 def test_header_text_mode_for_streams(spark):
     df = spark.createDataFrame([("f", None, HEADER), ("f", None, GOOD), ("f", None, "bad")], "url string, line_no long, line string")
     parsed = FD.parse_lines(df, header_text=HEADER)
