@@ -27,6 +27,8 @@ from cabmeter.llm.components import components
 
 SEED = 42
 BLOCKS = (range(0, 21), range(21, 42), range(42, 64))
+#: Variants that meet in one cell at most, on average; there are more cells than shuffle partitions where that takes more.
+CELL_VARIANTS = 4_000_000
 PACKED = "cell int, prints binary, masks binary"
 
 
@@ -133,8 +135,9 @@ def _meet(table: pa.Table, distance: int) -> pa.Table:
 
 def links(prints: DataFrame, distance: int) -> DataFrame:
     """(u, v): links between the distinct fingerprints of ``print`` that connect all pairs within ``distance`` bits."""
-    cells = partitions(prints)
-    packed = prints.select("print").distinct().mapInArrow(partial(_emit, distance=distance, cells=cells), PACKED)
+    distinct = prints.select("print").distinct()
+    cells = max(partitions(prints), distinct.count() * len(balls(distance)[0]) // CELL_VARIANTS + 1)
+    packed = distinct.mapInArrow(partial(_emit, distance=distance, cells=cells), PACKED)
 
     def meet(table: pa.Table) -> pa.Table:
         return _meet(table, distance)

@@ -26,6 +26,8 @@ from xxhash import xxh64_intdigest
 from cabmeter.llm.batches import as_bytes, int_lists, partitions, text_slices
 
 GRAM = 8
+#: Text whose windows meet in one cell at most, on average; there are more cells than shuffle partitions where that takes more.
+CELL_BYTES = 16 << 20
 LAST = np.iinfo(np.int64).max
 BASE = 0x9E3779B97F4A7C15 | 1
 RUNS = "cell int, ids array<long>, keys array<long>, starts array<int>, counts array<int>, windows binary"
@@ -158,7 +160,9 @@ def repeats(docs: DataFrame, length: int) -> DataFrame:
 
     ``docs`` has id, key (a hash of the text, as ids may repeat) and text.
     """
-    seeds = docs.mapInArrow(partial(_seed, length=length, cells=2 * partitions(docs)), RUNS)
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    cells = max(2 * partitions(docs), size // CELL_BYTES + 1)
+    seeds = docs.mapInArrow(partial(_seed, length=length, cells=cells), RUNS)
     return seeds.groupBy("cell").applyInArrow(_extend, COVERS)
 
 
