@@ -104,11 +104,17 @@ def trip_features(trips: DataFrame) -> DataFrame:
 
 def event_rate_hourly(trips: DataFrame, ts: str = PICKUP) -> DataFrame:
     """Pickups per (day of year, hour) in UTC, years merged; events_per_sec = count / 3600."""
-    return (
-        trips.groupBy(utc_day_of_year(ts).alias("day"), utc_hour(ts).alias("hour"))
-        .agg(F.count(F.lit(1)).alias("count"))
-        .withColumn("events_per_sec", F.col("count") / F.lit(3600.0))
-    )
+    return with_event_rate(trips.groupBy(*pickup_hour(ts)).agg(F.count(F.lit(1)).alias("count")))
+
+
+def pickup_hour(ts: str = PICKUP) -> list[Column]:
+    """Day of year and hour of the pickup in UTC."""
+    return [utc_day_of_year(ts).alias("day"), utc_hour(ts).alias("hour")]
+
+
+def with_event_rate(hourly: DataFrame) -> DataFrame:
+    """Adds events_per_sec to rows with the ``count`` of one hour."""
+    return hourly.withColumn("events_per_sec", F.col("count") / F.lit(3600.0))
 
 
 def event_rate_summary(hourly: DataFrame) -> DataFrame:
@@ -145,11 +151,15 @@ def feature_correlations(trips: DataFrame) -> DataFrame:
 
 
 def distance_histogram(trips: DataFrame, column: str = "trip_distance") -> DataFrame:
-    """Rows and share of rows per bucket: split, count, <column> (the label), percent.
+    """Rows and share of rows per bucket: split, count, <column> (the label), percent."""
+    return with_shares(trips.groupBy(bucket_index(column).alias("split")).agg(F.count(F.lit(1)).alias("count")), column)
+
+
+def with_shares(counts: DataFrame, column: str = "trip_distance") -> DataFrame:
+    """Adds the label and the share of all rows to the ``count`` of each bucket (``split``).
 
     The grand total comes from a window over the few bucket rows, not a second scan.
     """
-    counts = trips.groupBy(bucket_index(column).alias("split")).agg(F.count(F.lit(1)).alias("count"))
     total = F.sum("count").over(Window.partitionBy())
     return counts.select(
         "split",
