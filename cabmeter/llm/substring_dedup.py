@@ -7,9 +7,9 @@ the hashes of the windows that it seeds, one after the other to the left and to
 the right; matching them against the smallest document that has the same window
 extends the match both ways, and adjoining matches merge into maximal repeats.
 
-Windows that repeat inside one batch are settled there: only the copy with the
-smallest id travels, so a passage found in a third of all documents reaches its
-cell once per batch.
+Windows that repeat inside one batch are settled there: only the document with
+the smallest id sends its copies on, so a passage found in a third of all
+documents reaches its cell from one document per batch.
 """
 
 from __future__ import annotations
@@ -88,15 +88,13 @@ def _runs(*same: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(np.append(starts, len(change)))
 
 
-def _repeated(window: np.ndarray, rank: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Whether each window also lies in a document of lower rank, and whether it is the one copy to send on."""
+def _repeated(window: np.ndarray, rank: np.ndarray) -> np.ndarray:
+    """Whether each window also lies in a document of lower rank."""
     order = np.lexsort((rank, window))
     starts, sizes = _runs(window[order])
-    lowest = np.repeat(rank[order][starts], sizes)
-    later, first = np.empty(len(window), bool), np.zeros(len(window), bool)
-    later[order] = rank[order] > lowest
-    first[order[starts]] = True
-    return later, first
+    later = np.empty(len(window), bool)
+    later[order] = rank[order] > np.repeat(rank[order][starts], sizes)
+    return later
 
 
 def _seed(batches: Iterator[pa.RecordBatch], length: int, cells: int) -> Iterator[pa.RecordBatch]:
@@ -111,11 +109,10 @@ def _seed(batches: Iterator[pa.RecordBatch], length: int, cells: int) -> Iterato
         row = np.repeat(np.arange(len(counts)), counts)
         ids, keys = part.column("id").to_numpy(), part.column("key").to_numpy()
         start = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
-        later, first = _repeated(window, ids[row])
-        # What this batch has settled goes to negative cells by document, the rest is dealt out by anchor.
-        send = later | first
-        cell = np.where(later, -1 - ids[row] % cells, (_mixed(anchor) % np.uint64(cells)).astype(np.int64))[send]
-        row, start, window = row[send], start[send], window[send]
+        # What this batch has settled goes to negative cells by document, the rest is dealt out by anchor: also the
+        # second copy within one document, as another batch may hold an earlier document with the same window.
+        later = _repeated(window, ids[row])
+        cell = np.where(later, -1 - ids[row] % cells, (_mixed(anchor) % np.uint64(cells)).astype(np.int64))
         order = np.argsort(cell, kind="stable")
         cell, row, start, window = cell[order], row[order], start[order], window[order]
         at, size = _runs(cell, row, start - np.arange(len(start)))
@@ -142,7 +139,7 @@ def _extend(table: pa.Table) -> pa.Table:
     window = np.frombuffer(b"".join(table.column("windows").to_pylist()), np.uint64)
     run = np.repeat(np.arange(len(flat["ids"])), flat["counts"])
     start = np.arange(len(run)) - np.repeat(np.cumsum(flat["counts"]) - flat["counts"], flat["counts"]) + flat["starts"][run]
-    later, _ = _repeated(window, flat["ids"][run])
+    later = _repeated(window, flat["ids"][run])
     run, start = run[later], start[later]
     at, size = _runs(run, start - np.arange(len(start)))
     return pa.table(

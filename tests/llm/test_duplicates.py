@@ -132,6 +132,15 @@ def test_repeated_passages(docs, rows, length):
         assert (got[doc_id]["n_words"], got[doc_id]["n_removed"]) == (len(text), stay.count(False))
 
 
+def test_every_copy_of_an_earlier_passage_goes(spark):
+    passage, own, other = (" ".join(words(seed, n)) for seed, n in ((2, 60), (4, 30), (5, 30)))
+    texts = [(1, passage), (2, f"{passage} {own} {passage}"), (None, f"{other} {passage}"), (None, f"{passage} {other}")]
+    # One partition for each document: the earlier one is not seen where a later one is cut into windows.
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(texts, len(texts)), "doc_id long, text string")
+    got = substring_dedup.without_repeats(docs).collect()
+    assert sorted((r["id"] or 9, r["n_removed"], r["kept"]) for r in got) == [(1, 0, passage), (2, 120, own), (9, 60, other), (9, 60, other)]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert exact_dedup.exact_duplicates(none).count() == 0
