@@ -18,7 +18,7 @@ from itertools import accumulate, combinations, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -30,6 +30,7 @@ BLOCKS = (range(0, 21), range(21, 42), range(42, 64))
 #: Variants that meet in one cell at most, on average; there are more cells than shuffle partitions where that takes more.
 CELL_VARIANTS = 4_000_000
 PACKED = "cell int, prints binary, masks binary"
+RANKED = "rank struct<no_id: boolean, id: long, digest: binary>, print long"
 
 
 def fingerprint(text: bytes, shingle: int) -> int:
@@ -49,7 +50,8 @@ def fingerprint(text: bytes, shingle: int) -> int:
 def _fingerprints(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.RecordBatch]:
     for part in text_slices(batches, "text"):
         prints = np.array([fingerprint(t, shingle) for t in as_bytes(part.column("text"))], np.uint64)
-        yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(prints.view(np.int64))], ["id", "print"])
+        columns = {name: part.column(name) for name in part.schema.names if name != "text"}
+        yield pa.RecordBatch.from_pydict(columns | {"print": pa.array(prints.view(np.int64))})
 
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 4) -> DataFrame:
@@ -58,6 +60,11 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     return rows.mapInArrow(partial(_fingerprints, shingle=shingle), "id long, print long")
 
 
+def text_digest(text: Column) -> Column:
+    """SHA-256 of a text as it stands; NULL counts as empty."""
+    return F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256))
+
+
 def balls(distance: int) -> tuple[np.ndarray, np.ndarray]:
     """The bits kept and the bits flipped by each variant that a fingerprint emits."""
     half = (2 * distance // 3 + 1) // 2
@@ -145,6 +152,13 @@ def links(prints: DataFrame, distance: int) -> DataFrame:
     return packed.groupBy("cell").applyInArrow(meet, "u long, v long")
 
 
+def _grouped(rows: DataFrame, least: str, distance: int) -> DataFrame:
+    """(print, first, root): each fingerprint, the smallest ``least`` of its rows, and the fingerprint that names its component."""
+    first = stored(rows.groupBy("print").agg(F.min(least).alias("first")), "distinct_fingerprints")
+    roots = components(links(first, distance)).withColumnRenamed("node", "print")
+    return first.join(roots, "print", "left").withColumn("root", F.coalesce("root", "print"))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 4, distance: int = 4) -> DataFrame:
     """Returns (id, print, component_id) for each document.
 
@@ -154,20 +168,24 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     any other. A NULL id never names a component unless it has no other member.
     """
     rows = stored(fingerprints(docs, id_col, text_col, shingle), "fingerprints")
-    first = stored(rows.groupBy("print").agg(F.min("id").alias("first")), "distinct_fingerprints")
-    roots = components(links(first, distance)).withColumnRenamed("node", "print")
-    grouped = first.join(roots, "print", "left").withColumn("root", F.coalesce("root", "print"))
+    grouped = _grouped(rows, "id", distance)
     least = grouped.groupBy("root").agg(F.min("first").alias("component_id"))
     named = stored(grouped.join(least, "root").select("print", "component_id"), "components")
     return rows.join(named, "print").select("id", "print", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 4, distance: int = 4) -> DataFrame:
-    """Keeps one document of each group of near duplicates: the one whose id names the component.
+    """Keeps one document of each group of near duplicates: the one with the smallest id.
 
-    All columns stay as they are. Where that id occurs in several rows, one of them stays.
+    All columns stay as they are. A NULL id ranks behind every other. Ids need
+    not be unique: rows are told apart by id and text, and of rows that agree in
+    both one stays.
     """
-    groups = near_duplicates(docs, id_col, text_col, shingle, distance)
-    kept = groups.where(F.col("id").eqNullSafe(F.col("component_id"))).select(row_key("id").alias("key")).distinct()
-    keyed = docs.select(F.struct(*docs.columns).alias("row"), row_key(id_col).alias("key"))
-    return keyed.join(kept, "key", "left_semi").groupBy("key").agg(F.first("row").alias("row")).select("row.*")
+    ranked = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).cast("long").alias("id"), text_digest(F.col(text_col)).alias("digest"))
+    rows = docs.select(ranked.alias("rank"), F.col(text_col).alias("text"))
+    prints = stored(rows.mapInArrow(partial(_fingerprints, shingle=shingle), RANKED), "fingerprints")
+    least = _grouped(prints, "rank", distance).groupBy("root").agg(F.min("first").alias("kept"))
+    kept = least.select(row_key("kept.id").alias("key"), "kept.digest")
+    keyed = docs.select(F.struct(*docs.columns).alias("row"), row_key(id_col).alias("key"), text_digest(F.col(text_col)).alias("digest"))
+    matched = keyed.join(kept, ["key", "digest"], "left_semi")
+    return matched.groupBy("key", "digest").agg(F.first("row").alias("row")).select("row.*")

@@ -96,6 +96,14 @@ def test_near_duplicates(docs, rows):
     assert kept.columns == docs.columns and sorted(r["doc_id"] for r in kept.collect()) == sorted(set(root.values()))
 
 
+def test_near_duplicates_without_unique_ids(spark):
+    texts = [" ".join(words(seed, 80)) for seed in range(20, 26)]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (7, texts[3]), (None, texts[4]), (9, texts[4]), (None, texts[5]), (None, texts[5] + "\n")]
+    kept = simhash_dedup.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r["text"].strip() for r in kept) == sorted(texts)
+    assert sorted(r["doc_id"] or 0 for r in kept) == [0, 0, 0, 7, 7, 9]
+
+
 def test_every_close_pair_of_fingerprints_is_linked(spark):
     r = random.Random(5)
     prints = []
