@@ -190,4 +190,5 @@ def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     kept = exact_duplicates(docs, id_col, text_col).where("kept").select(row_key("id").alias("key"), "digest").distinct()
     keyed = docs.select(F.struct(*docs.columns).alias("row"), row_key(id_col).alias("key"), digest(F.col(text_col)).alias("digest"))
     matched = keyed.join(kept, ["key", "digest"], "left_semi")
-    return matched.groupBy("key", "digest").agg(F.max_by("row", F.length(F.col("row")[text_col])).alias("row")).select("row.*")
+    length = F.length(F.coalesce(F.col("row")[text_col], F.lit("")))
+    return matched.groupBy("key", "digest").agg(F.max_by("row", length).alias("row")).select("row.*")

@@ -59,6 +59,11 @@ def test_repeated_rows_leave_one(spark):
     assert {r["keep_id"] for r in exact_dedup.exact_duplicates(twice).where("group_size = 3").collect()} == {1}
 
 
+def test_a_null_text_that_stays_keeps_its_row(spark):
+    docs = spark.createDataFrame([(5, None), (6, ""), (7, "a")], "doc_id long, text string")
+    assert sorted(map(tuple, exact_dedup.drop_exact_duplicates(docs).collect())) == [(5, None), (7, "a")]
+
+
 def test_cuckoo_index_grows_and_forgets():
     keys = [hashlib.sha256(str(i).encode()).digest() for i in range(5000)]
     index = exact_dedup.CuckooIndex(8)
