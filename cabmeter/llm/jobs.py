@@ -22,10 +22,14 @@ from cabmeter.llm import (
     token_rollup,
     warc,
 )
+from cabmeter.llm.batches import stored
 from cabmeter.sources.files import scratch_dir
 
 #: From this score on a document counts as good.
 GOOD = 0.7
+TOKENIZER = "byte_bpe_50k"
+#: Characters of a text that count as its opening.
+OPENING = 1000
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -109,13 +113,36 @@ def page_number(name: str) -> Column:
 
 
 def token_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Commits the token counts of all documents as one batch and returns the totals."""
+    """Token totals of all documents, kept up to date while their counts arrive, change, go and return.
+
+    A third of the documents is counted by its opening first and revised to the
+    whole text, another third is taken out and added again, and the last third
+    comes in a batch that is delivered twice.
+    """
     log = scratch_dir(spark, "token_log")
-    counts = token_rollup.token_counts(table(spark, sf_dir, "documents"), "byte_bpe_50k")
-    token_rollup.commit(token_rollup.inserted(counts), log, "documents")
+    docs = table(spark, sf_dir, "documents").select("doc_id", "source", "lang", "text")
+    openings = docs.where(third("doc_id") == 0).withColumn("text", F.substring("text", 1, OPENING))
+    early = stored(token_rollup.token_counts(openings, TOKENIZER), "opening_counts")
+    counts = stored(token_rollup.token_counts(docs, TOKENIZER), "token_counts")
+    whole, moved, repeated = (counts.where(third("id") == n) for n in range(3))
+    for batch, changes in [
+        ("openings", token_rollup.inserted(early)),
+        ("moved", token_rollup.inserted(moved)),
+        ("repeated", token_rollup.inserted(repeated)),
+        ("whole_texts", token_rollup.revised(early, whole)),
+        ("taken_out", token_rollup.deleted(moved)),
+        ("repeated", token_rollup.inserted(repeated)),
+        ("returned", token_rollup.inserted(moved)),
+    ]:
+        token_rollup.commit(changes, log, batch)
     return token_rollup.totals(spark, log)
 
 
+def third(id_col: str) -> Column:
+    """0, 1 or 2 by the document's id."""
+    return F.pmod(F.xxhash64(id_col), F.lit(3))
+
+
 def trained_quality(spark: SparkSession, sf_dir: str) -> quality.AdditiveModel:
     """The quality model learnt from the labelled documents that are not held out."""
     labels = table(spark, sf_dir, "labels").where(~language_id.held_out(F.col("doc_id")))

@@ -3,9 +3,10 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from cabmeter.llm import decontamination, language_id, pieces, quality, token_rollup
+from cabmeter.llm import decontamination, jobs, language_id, pieces, quality, token_rollup
 
 
 def test_pieces_equal_the_library(spark):
@@ -107,3 +108,19 @@ def test_token_totals_follow_signed_batches(spark, workdir):
     assert totals() == {("s", "en"): (1, 3, 5)}
     token_rollup.commit(token_rollup.deleted(counts.limit(0)), log, "three")
     assert totals() == {("s", "en"): (2, 6, 10), (None, "de"): (1, 0, 0)}
+
+
+def test_token_totals_of_a_table_survive_all_kinds_of_changes(spark, data_root, monkeypatch):
+    commit, seen = token_rollup.commit, []
+
+    def watched(changes, log, batch):
+        seen.append((batch, {r["sign"] for r in changes.select("sign").distinct().collect()}))
+        commit(changes, log, batch)
+
+    monkeypatch.setattr(token_rollup, "commit", watched)
+    got = jobs.token_totals(spark, f"{data_root}/sf0.001").collect()
+    counts = token_rollup.token_counts(jobs.table(spark, f"{data_root}/sf0.001", "documents"), "byte_bpe_50k")
+    want = counts.groupBy(*token_rollup.KEYS).agg(F.count("*"), F.sum("tokens"), F.sum("characters")).collect()
+    assert sorted(map(repr, map(tuple, got))) == sorted(map(repr, map(tuple, want)))
+    assert all(signs in [s for _, s in seen] for signs in ({1}, {-1}, {-1, 1}))
+    assert len({batch for batch, _ in seen}) < len(seen)
