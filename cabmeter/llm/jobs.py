@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 from cabmeter.llm import (
     decontamination,
     exact_dedup,
+    importance,
     language_id,
     main_text,
+    manifest,
+    mixing,
     pieces,
     quality,
     simhash_dedup,
@@ -162,3 +165,35 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     model = language_id.train(docs.where(~language_id.held_out(F.col("doc_id"))))
     found = language_id.languages(docs, model)
     return found.select(F.col("id").alias("doc_id"), language_id.held_out(F.col("id")).alias("held_out"), "lang_pred", "score")
+
+
+def importance_draw(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much each document reads like the benchmark, and the tenth that is drawn for it."""
+    weighted = importance.weights(table(spark, sf_dir, "documents"), table(spark, sf_dir, "benchmark"), keep=["doc_id"])
+    return importance.ranked(weighted).select("row.doc_id", "n_features", "weight", "score", "rank")
+
+
+def manifest_proofs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Proof of each document against the manifest of all, tried on a copy in which every seventh length is off by one."""
+    docs = table(spark, sf_dir, "documents")
+    altered = F.col("n_chars") + F.when(F.crc32(F.col("doc_id").cast("string")) % 7 == 0, 1).otherwise(0)
+    columns = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars", "text")]
+    shown = [altered if i == 3 else c for i, c in enumerate(columns)]
+    leaves = docs.select("doc_id", "lang", manifest.leaf(*columns).alias("leaf"), manifest.leaf(*shown).alias("shown"))
+    found = manifest.proofs(leaves, "lang", "doc_id").withColumn("folded_root", manifest.folded(F.col("row.shown"), F.col("siblings")))
+    sides = F.transform("siblings", lambda side: F.concat(side["before"], side["after"]))
+    return found.select(
+        "row.doc_id",
+        "row.leaf",
+        "subroot",
+        "root",
+        F.sha2(F.array_join(sides, ""), 256).alias("proof_sha256"),
+        "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
+
+
+def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words of each document a mix of all sources by weight takes."""
+    mix = mixing.Mix(table(spark, sf_dir, "documents"))
+    return mix.taken().select(F.col("id").alias("doc_id"), "size", "source_size", "target", "taken")
