@@ -153,7 +153,8 @@ class Mix:
 
     def taken(self) -> DataFrame:
         """(id, source, size, source_size, target, taken): how many words of each document the mix takes, repeats counted."""
-        used = self.slots.groupBy("source_no", "block").agg(F.count(F.lit(1)).alias("times"))
+        # As many blocks as the texts fill, so they are merged, never broadcast.
+        used = self.slots.groupBy("source_no", "block").agg(F.count(F.lit(1)).alias("times")).hint("merge")
         spans = self.docs.select("*", F.explode_outer(_cut(F.col("before"), F.col("size"), self.length, None)).alias("span"))
         spans = spans.select("*", F.col("span.block").alias("block"), F.col("span.count").alias("count")).drop("span")
         own = ["source_no", "before", "id", "source", "size", "source_size", "target"]
