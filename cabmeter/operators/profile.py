@@ -73,6 +73,9 @@ def profile_distinct_exact(df: DataFrame, columns=None) -> DataFrame:
     return df.agg(*[F.count_distinct(c).alias(f"{c}_count") for c in columns])
 
 
+SUMMARY = ["count", "mean", "stddev", "min", "max"]
+
+
 def summary(column: str) -> dict[str, Column]:
     """Aggregates: count, mean, stddev (sample), min and max of a column as double."""
     x = F.col(column).cast("double")
@@ -132,19 +135,14 @@ def event_rate_summary(hourly: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- correlations
 
 
-def correlations() -> dict[str, Column]:
-    """Aggregates over ``trip_features``: Pearson r of four feature pairs."""
-    return {
-        "corr_gap_distance": pearson("DOLocationID_PULocationID_distance", "trip_distance"),
-        "corr_distance_duration": pearson("trip_distance", "duration_minutes"),
-        "corr_distance_total": pearson("trip_distance", "total_amount"),
-        "corr_duration_total": pearson("duration_minutes", "total_amount"),
-    }
-
-
 def feature_correlations(trips: DataFrame) -> DataFrame:
     """Pearson r of four feature pairs over unfiltered trips, in one aggregation."""
-    return trip_features(trips).agg(*[r.alias(name) for name, r in correlations().items()])
+    return trip_features(trips).agg(
+        pearson("DOLocationID_PULocationID_distance", "trip_distance").alias("corr_gap_distance"),
+        pearson("trip_distance", "duration_minutes").alias("corr_distance_duration"),
+        pearson("trip_distance", "total_amount").alias("corr_distance_total"),
+        pearson("duration_minutes", "total_amount").alias("corr_duration_total"),
+    )
 
 
 # ---------------------------------------------------------------- histograms

@@ -1,7 +1,7 @@
 """Profiling jobs over the raw trip table of a data folder, and the metrics report.
 
 The report unions every profile into one long table (section, subject,
-metric, value); sections that aggregate the whole table share one scan of it.
+metric, value).
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabmeter.functions.numeric import bucket_index
 from cabmeter.operators import features as FT
 from cabmeter.operators import months as M
 from cabmeter.operators import profile as P
@@ -148,62 +147,37 @@ def _long(df: DataFrame, section: str, subject_cols, metrics) -> DataFrame:
     return df.select(F.lit(section).alias("section"), subject.alias("subject"), F.inline(cells))
 
 
-def _column_metrics(trips: DataFrame) -> DataFrame:
-    """Distinct and NULL counts of every column, in one pass over the trips."""
-    cells = [("distinct", "", f"{c}_count", P.distinct_estimate(c)) for c in TRIP_COLUMNS]
-    cells += [("nulls", "", f"{c}_nulls", F.count_if(F.col(c).isNull())) for c in TRIP_COLUMNS]
-    return _one_row(trips, cells)
-
-
-def _value_metrics(trips: DataFrame) -> DataFrame:
-    """All summary statistics and correlations, in one pass over the trips."""
-    cells = []
-    for section, columns in (
-        ("describe_dimensions", DIMENSION_COLUMNS),
-        ("describe_billing", BILLING_COLUMNS),
-        ("describe_trip_features", FEATURE_COLUMNS),
-    ):
-        cells += [(section, c, metric, agg) for c in columns for metric, agg in P.summary(c).items()]
-    cells += [("correlations", "", name, r) for name, r in P.correlations().items()]
-    return _one_row(P.trip_features(trips), cells)
-
-
-def _one_row(df: DataFrame, cells) -> DataFrame:
-    """Computes (section, subject, metric, aggregate) cells together and returns one row for each."""
-    wide = df.agg(*[agg.cast("double").alias(f"_{i}") for i, (*_, agg) in enumerate(cells)])
-    rows = [
-        F.struct(
-            F.lit(section).alias("section"), F.lit(subject).alias("subject"), F.lit(metric).alias("metric"), F.col(f"_{i}").alias("value")
-        )
-        for i, (section, subject, metric, _) in enumerate(cells)
-    ]
-    return wide.select(F.inline(F.array(*rows)))
-
-
 def metrics_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole raw-table profile as one long table: section, subject, metric, value.
 
     Sections: distinct (approximate) and NULL counts per column; summary
     statistics of dimensions, billing and trip features; the hourly event-rate
     summary; the top 50 routes by mean and by maximum total; the four feature
-    correlations; the distance histogram. Reads the trips four times: route
-    statistics, and trip counts by hour and distance, are stored first, since two
-    sections use each.
+    correlations; the distance histogram. Each profile reads just its own columns
+    in a pass of its own: one aggregate over all of them would be too large for
+    the JVM to compile. Both route tops share one aggregation.
     """
     trips = tables.trips(spark, base_dir)
+    features = P.trip_features(trips)
     routes = stored(RT.route_stats(trips), "route_stats")
-    counts = stored(
-        trips.groupBy(*P.pickup_hour(), bucket_index("trip_distance").alias("split")).agg(F.count(F.lit(1)).alias("count")), "hour_buckets"
-    )
-    hourly = P.with_event_rate(counts.groupBy("day", "hour").agg(F.sum("count").alias("count")))
-    histogram = P.with_shares(counts.groupBy("split").agg(F.sum("count").alias("count")))
     route_metrics = [c for c in routes.columns if c not in ROUTE]
+    distinct, nulls = P.profile_distinct(trips, TRIP_COLUMNS), P.profile_nulls(trips, TRIP_COLUMNS)
+    correlations, rates = P.feature_correlations(trips), P.event_rate_summary(P.event_rate_hourly(trips))
     parts = [
-        _column_metrics(trips),
-        _value_metrics(trips),
-        _long(P.event_rate_summary(hourly), "event_rate", [], ["count", "mean", "stddev", "min", "max"]),
+        _long(distinct, "distinct", [], distinct.columns),
+        _long(nulls, "nulls", [], nulls.columns),
+        *(
+            _long(P.describe(features, columns), section, ["column"], P.SUMMARY)
+            for section, columns in (
+                ("describe_dimensions", DIMENSION_COLUMNS),
+                ("describe_billing", BILLING_COLUMNS),
+                ("describe_trip_features", FEATURE_COLUMNS),
+            )
+        ),
+        _long(correlations, "correlations", [], correlations.columns),
+        _long(rates, "event_rate", [], rates.columns),
         _long(RT.top_routes_by(routes, "avg_total_amount", 50), "top_routes_by_avg", ROUTE, route_metrics),
         _long(RT.top_routes_by(routes, "max_total_amount", 50), "top_routes_by_max", ROUTE, route_metrics),
-        _long(histogram, "distance_histogram", ["split", "trip_distance"], ["count", "percent"]),
+        _long(P.distance_histogram(trips), "distance_histogram", ["split", "trip_distance"], ["count", "percent"]),
     ]
     return reduce(DataFrame.unionByName, parts)

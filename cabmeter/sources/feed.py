@@ -125,10 +125,13 @@ def fetch_urls_from_store(urls: DataFrame, store: DataFrame) -> DataFrame:
 
 
 def complete(fetched: DataFrame) -> DataFrame:
-    """The fetched lines of URLs whose fetch reported no error."""
+    """The fetched lines of URLs whose fetch reported no error.
+
+    The URLs that broke off are stored first: Spark then knows how few they are and leaves the text where it is.
+    """
     if "error" not in fetched.columns:
         return fetched
-    broken = fetched.where(F.col("error").isNotNull()).select("url").distinct()
+    broken = stored(fetched.where(F.col("error").isNotNull()).select("url").distinct(), "broken_fetches")
     return fetched.join(broken, "url", "left_anti").select("url", "line_no", "line")
 
 

@@ -9,7 +9,9 @@ their format and mode before anything touches the target.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,8 +79,8 @@ def read_csv(spark: SparkSession, path, schema=TRIP_SCHEMA) -> DataFrame:
         )
     from cabmeter.sources.feed import parse_lines, records
 
-    # Read as CSV of one column, so that Spark leaves out each file's first line.
-    whole_lines = {"header": "true", "enforceSchema": "true", "sep": "\u0001", "quote": "", "recursiveFileLookup": "true"}
+    # Read as CSV of one column, so that Spark leaves out each file's first line. No text holds this separator.
+    whole_lines = {"header": "true", "enforceSchema": "true", "sep": "\u0001\u0002\u0003\u0002\u0001", "quote": "", "lineSep": "\n", "recursiveFileLookup": "true"}
     lines = spark.read.schema("line string").options(**whole_lines).csv(path).select(
         F.lit(None).cast("string").alias("url"), F.lit(None).cast("long").alias("line_no"), "line"
     )
@@ -147,8 +149,23 @@ def partition_row_counts(spark: SparkSession, path: str, fmt: str = "parquet") -
 
 
 def file_row() -> Column:
-    """Names a row of a stored Parquet table by its file and its position in it."""
-    return F.struct("_metadata.file_name", "_metadata.row_index")
+    """Names a row of a stored Parquet table by its partition, its file and its position in it.
+
+    Files of different partitions may share a name. The folders above the
+    partitions do not count, so a copy of the table has the same names.
+    """
+    partition = F.array_join(F.regexp_extract_all("_metadata.file_path", F.lit("([^/=]+=[^/]*/)"), 1), "")
+    return F.struct(F.concat(partition, "_metadata.file_name").alias("file_name"), "_metadata.row_index")
+
+
+def read_if_written(read: Callable[[], DataFrame], none: DataFrame) -> DataFrame:
+    """The table that ``read`` gives, or ``none`` where its folder does not exist yet; other errors are raised."""
+    try:
+        return read()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return none
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:

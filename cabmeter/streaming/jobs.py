@@ -16,7 +16,8 @@ stopped job resumes where it left off:
   runs the batch job over all rows seen at the end of the run.
 
 Queries run with ``availableNow`` triggers: they consume what has arrived and
-stop, which is how a scheduled incremental job runs.
+stop, which is how a scheduled incremental job runs. Before the first file has
+arrived, every job returns an empty table.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from cabmeter.operators.features import valid_trips
 from cabmeter.operators.routes import trip_top
 from cabmeter.schema import PARTITION_COLUMNS, PICKUP, ROUTE, TRIP_COLUMNS, TRIP_SCHEMA
 from cabmeter.sources import feed as FD
-from cabmeter.sources.files import scratch_dir
+from cabmeter.sources.files import read_if_written, scratch_dir
 
 HEADER_TEXT = ",".join(TRIP_COLUMNS)
 FILES_PER_TRIGGER = 1000
@@ -46,6 +47,11 @@ def _run(writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
+def _written(spark: SparkSession, path: str, schema) -> DataFrame:
+    """What a query has written so far; empty before its first batch."""
+    return read_if_written(lambda: spark.read.schema(schema).parquet(path), spark.createDataFrame([], schema))
+
+
 def _overwrite_each_batch(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(path)
@@ -56,7 +62,7 @@ def _overwrite_each_batch(path: str):
 def run_complete(agg: DataFrame, output: str, checkpoint: str) -> DataFrame:
     """Runs a streaming aggregate in complete mode; the latest full result is written to ``output``."""
     _run(agg.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(output)), checkpoint)
-    return agg.sparkSession.read.parquet(output)
+    return _written(agg.sparkSession, output, agg.schema)
 
 
 # ------------------------------------------------------------------ appending ingest
@@ -77,7 +83,7 @@ def ingest_month_stream(
         f"{checkpoint}/table",
     )
     _run(dated.where(~in_month).writeStream.format("parquet").option("path", strays), f"{checkpoint}/strays")
-    return spark.read.schema(dated.schema).parquet(table), spark.read.schema(dated.schema).parquet(strays)
+    return _written(spark, table, dated.schema), _written(spark, strays, dated.schema)
 
 
 def csv_line_stream(spark: SparkSession, path: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
@@ -85,6 +91,7 @@ def csv_line_stream(spark: SparkSession, path: str, files_per_trigger: int = FIL
     lines = (
         spark.readStream.option("recursiveFileLookup", "true")
         .option("maxFilesPerTrigger", files_per_trigger)
+        .option("lineSep", "\n")
         .text(path)
     )
     return lines.select(F.col("_metadata.file_path").alias("url"), F.lit(None).cast("long").alias("line_no"), F.col("value").alias("line"))
@@ -108,7 +115,7 @@ def ingest_csv_stream(lines: DataFrame, table: str, quarantine: str, checkpoint:
     )
     _run(FD.quarantine(parsed).writeStream.format("parquet").option("path", quarantine), f"{checkpoint}/quarantine")
     kept = rows.select(*TRIP_COLUMNS, *PARTITION_COLUMNS).schema
-    return spark.read.schema(kept).parquet(table), spark.read.schema(FD.quarantine(parsed).schema).parquet(quarantine)
+    return _written(spark, table, kept), _written(spark, quarantine, FD.quarantine(parsed).schema)
 
 
 # ------------------------------------------------------------------ running aggregates
@@ -171,7 +178,7 @@ def trip_top_stream(trips: DataFrame, seen: str, output: str, checkpoint: str) -
         )
 
     _run(trips.writeStream.foreachBatch(update), checkpoint)
-    trip_top(spark.read.schema(trips.schema).parquet(seen)).write.mode("overwrite").parquet(output)
+    trip_top(_written(spark, seen, trips.schema)).write.mode("overwrite").parquet(output)
     return spark.read.parquet(output)
 
 

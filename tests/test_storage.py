@@ -1,15 +1,21 @@
 """Format round trips, write modes, partitions, merged schemas, backfill resume."""
 
 import datetime as dt
+import glob
+import os
+import shutil
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from cabmeter.operators import regression
 from cabmeter.operators.features import with_year_month
 from cabmeter.plans import ingest
 from cabmeter.schema import LEGACY_SCHEMA, TRIP_COLUMNS
 from cabmeter.sources import feed as FD
 from cabmeter.sources import files
+from cabmeter.streaming import jobs as streams
 from tests.conftest import trip, trips_df
 from tests.test_feed import GOOD, HEADER, lines_df
 
@@ -127,3 +133,49 @@ def test_backfill_resumes_without_duplicates(spark, workdir):
     assert again.count() == 3
     assert {r["url"] for r in ingest.read_ledger(spark, ledger).collect()} == {"a", "b"}
     assert again.columns == TRIP_COLUMNS + ["year", "month"]
+
+
+def test_csv_lines_that_only_look_like_records(spark, workdir):
+    # Made-up lines: the reader must not cut them at lone carriage returns or control characters.
+    odd = [GOOD + "\r\r", GOOD + "\u0001more", GOOD + "\u0001", GOOD + "\r" + GOOD]
+    with open(f"{workdir}/odd.csv", "w", newline="") as out:
+        out.write("\n".join(["any header", GOOD, GOOD + "\r", *odd]) + "\n")
+    assert files.read_csv(spark, f"{workdir}/odd.csv").count() == 2
+    with open(f"{workdir}/late.csv", "w", newline="") as out:
+        out.write("\n".join([HEADER, *odd, GOOD]))
+    lines = streams.csv_line_stream(spark, f"{workdir}/late.csv")
+    table, quarantine = streams.ingest_csv_stream(lines, f"{workdir}/t", f"{workdir}/q", f"{workdir}/ck")
+    assert table.count() == 1 and quarantine.count() == 4
+
+
+def test_rows_of_every_partition_have_their_own_name(spark, workdir):
+    rows = trips_df(spark, [trip()] * 6)
+    for month in (4, 5):
+        rows.coalesce(1).write.parquet(f"{workdir}/made/year=2022/month={month}")
+    (source,) = glob.glob(f"{workdir}/made/year=2022/month=4/*.parquet")
+    for month in (4, 5):
+        os.makedirs(f"{workdir}/table/year=2022/month={month}")
+        shutil.copy(source, f"{workdir}/table/year=2022/month={month}/part.parquet")
+    table = files.read_partitioned(spark, f"{workdir}/table")
+    assert table.select(files.file_row()).distinct().count() == 12
+    assert regression.sample_rows(table, 7, row=files.file_row()).count() == 7
+
+
+def test_fetched_text_stays_where_it_is(spark, workdir):
+    with open(f"{workdir}/a.csv", "w") as out:
+        out.write(f"{HEADER}\n{GOOD}\n")
+    urls = spark.createDataFrame([(f"file://{workdir}/a.csv",), (f"file://{workdir}/missing.csv",)], "url string")
+    fetched = files.stored(FD.fetch_urls_remote(urls), "fetched")
+    assert "Exchange hashpartitioning" not in FD.complete(fetched)._jdf.queryExecution().executedPlan().toString()
+    assert ingest.scan_urls(urls, FD.fetch_urls_remote, f"{workdir}/work").count() == 1
+    assert sorted(r["status"] for r in spark.read.parquet(f"{workdir}/work/fetch_report").collect()) == ["failed", "ok"]
+
+
+def test_ingest_of_the_older_layout(spark, workdir, data_root):
+    folder = f"{data_root}/sf0.01"
+    raw = spark.read.parquet(f"{folder}/trips_legacy.parquet")
+    pickup = F.col("tpep_pickup_datetime")
+    wanted = raw.where((F.year(pickup) == 2015) & (F.month(pickup) == 6))
+    found = ingest.ingest_legacy_month(spark, folder, f"{workdir}/t")
+    assert {tuple(r) for r in found.select("year", "month").distinct().collect()} == {(2015, 6)}
+    assert Counter(map(tuple, found.select(*raw.columns).collect())) == Counter(map(tuple, wanted.collect()))

@@ -1,6 +1,7 @@
 """Streaming jobs over arriving files agree with the batch jobs and survive restarts."""
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -67,3 +68,26 @@ def test_csv_stream_parses_each_file_once(spark, workdir):
     assert table.count() == 3
     assert [r["reason"] for r in quarantine.collect()] == ["field_count"]
     assert table.where(F.col("month") == 5).count() == 3
+
+
+def test_jobs_wait_for_the_first_file(spark, workdir):
+    incoming = f"{workdir}/in"
+    os.makedirs(incoming)
+    trips = jobs.trip_stream(spark, incoming)
+    running = {"h": jobs.running_histogram, "n": jobs.running_nulls, "e": jobs.hourly_pickups, "r": jobs.route_max_valid}
+    for name, aggregate in running.items():
+        found = jobs.run_complete(aggregate(trips), f"{workdir}/{name}", f"{workdir}/ck_{name}")
+        assert found.columns == aggregate(trips).columns and found.count() == 0
+    month = (2022, 5, f"{workdir}/t", f"{workdir}/s", f"{workdir}/ck_m")
+    top = (f"{workdir}/seen", f"{workdir}/top", f"{workdir}/ck_t")
+    text = (f"{workdir}/ct", f"{workdir}/cq", f"{workdir}/ck_c")
+    assert [t.count() for t in jobs.ingest_month_stream(trips, *month)] == [0, 0]
+    assert [t.count() for t in jobs.ingest_csv_stream(jobs.csv_line_stream(spark, incoming), *text)] == [0, 0]
+    assert jobs.trip_top_stream(trips, *top).count() == 0
+
+    rows = [trip(total_amount=t) for t in (5.0, 9.0, 7.0)] + [trip(total_amount=99.0, fare_amount=0.0), trip(PULocationID=None)]
+    write_batches(spark, incoming, [rows])
+    found = jobs.run_complete(jobs.route_max_valid(trips), f"{workdir}/r", f"{workdir}/ck_r").collect()
+    assert {tuple(r) for r in found} == {(186, 161, 9.0, 3), (None, 161, 16.7, 1)}
+    assert [tuple(r) for r in jobs.trip_top_stream(trips, *top).collect()] == [(186, 161, 9.0)]
+    assert jobs.run_complete(jobs.running_nulls(trips), f"{workdir}/n", f"{workdir}/ck_n").first()["PULocationID_nulls"] == 1

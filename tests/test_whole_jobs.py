@@ -26,8 +26,6 @@ def same(a, b):
 
 def test_metrics_report_repeats_every_profile(spark, folder):
     report = reports.metrics_report(spark, folder)
-    plan = report._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("Relation [VendorID") == 2  # two more passes stored route statistics and hourly counts
     found = {(r["section"], r["subject"], r["metric"]): r["value"] for r in report.collect()}
 
     wanted = {}
