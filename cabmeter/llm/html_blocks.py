@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 from html import unescape
 
@@ -24,29 +25,55 @@ CLOSES = {
     "option": ({"option"}, {"select"}),
 }
 PARAGRAPH = ({"p"}, BLOCK_TAGS - {"p"})
-#: Comments, declarations, and tags, whose quoted attribute values may hold a ">".
-TOKEN = re.compile(r"""(?s)<!--.*?(?:--!?>|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+>|[^>]*(?:>|\Z))""")
+#: Comments, declarations, and tags. A value after "=" may be quoted and then hold a ">"; any other quote is plain text.
+TOKEN = re.compile(
+    r"""(?xs) <!--(?:-?>|.*?(?:--!?>|\Z)) | <[!?][^>]*>?
+    | <(/?)([a-zA-Z][^\s/>]*) ((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s"'>][^\s>]*+)?+)*+) (?:>|\Z)"""
+)
+WORD = re.compile(r"[a-z]+")
 MARKS = re.compile(r"""(?i)(?<![^\s"'/])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""")
 
 
 @dataclass
 class Block:
-    """Text of a leaf block, its ancestors from the outside in as (tag, class and id), and how much of it is linked."""
+    """Text of a leaf block, the tags and the words of classes, ids and roles around it, and how much of it is linked."""
 
     text: str
-    path: tuple[tuple[str, str], ...]
+    tags: tuple[str, ...]
+    marks: tuple[str, ...]
     linked: int
 
 
 class _Cutter:
-    """Follows the open block elements and gathers the text between them."""
+    """Follows the open block elements and gathers the text between them.
+
+    The open tags and their words are counted, so that a page with very many
+    unclosed elements takes no longer than any other.
+    """
 
     def __init__(self):
         self.blocks: list[Block] = []
-        self.path: list[tuple[str, str]] = []
+        self.path: list[tuple[str, list[str]]] = []
+        self.tags: Counter[str] = Counter()
+        self.marks: Counter[str] = Counter()
         self.text: list[str] = []
         self.links = self.linked = 0
 
+    def enter(self, tag: str, marks: list[str]) -> None:
+        self.path.append((tag, marks))
+        self.tags[tag] += 1
+        self.marks.update(marks)
+
+    def leave(self, depth: int) -> None:
+        """Ends all elements from a depth on."""
+        for tag, marks in self.path[depth:]:
+            for counts, names in ((self.tags, [tag]), (self.marks, marks)):
+                for name in names:
+                    counts[name] -= 1
+                    if not counts[name]:
+                        del counts[name]
+        del self.path[depth:]
+
     def add(self, text: str) -> None:
         self.text.append(text)
         self.linked += len(text) * self.links
@@ -55,7 +82,7 @@ class _Cutter:
         if self.text:
             text = " ".join(unescape("".join(self.text)).split())
             if text:
-                self.blocks.append(Block(text, tuple(self.path), self.linked))
+                self.blocks.append(Block(text, tuple(self.tags), tuple(self.marks), self.linked))
             self.text, self.linked = [], 0
 
     def open(self, tag: str, attributes: str) -> None:
@@ -66,24 +93,23 @@ class _Cutter:
         elif tag in BLOCK_TAGS:
             self.end_block()
             ended, walls = CLOSES.get(tag, PARAGRAPH)
-            for i in range(len(self.path) - 1, -1, -1):
-                if self.path[i][0] in walls:
-                    break
-                if self.path[i][0] in ended:
-                    del self.path[i:]
+            if any(t in self.tags for t in ended):
+                for i in range(len(self.path) - 1, -1, -1):
+                    if self.path[i][0] in walls:
+                        break
+                    if self.path[i][0] in ended:
+                        self.leave(i)
             if tag != "hr":
                 marks = " ".join(map("".join, MARKS.findall(attributes))) if "=" in attributes else ""
-                self.path.append((tag, marks.lower()))
+                self.enter(tag, WORD.findall(marks.lower()))
 
     def close(self, tag: str) -> None:
         if tag == "a":
             self.links = 0
         elif tag in BLOCK_TAGS:
             self.end_block()
-            for i in range(len(self.path) - 1, -1, -1):
-                if self.path[i][0] == tag:
-                    del self.path[i:]
-                    break
+            if tag in self.tags:
+                self.leave(next(i for i in range(len(self.path) - 1, -1, -1) if self.path[i][0] == tag))
 
 
 def blocks(html: str | None) -> list[Block]:

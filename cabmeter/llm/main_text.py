@@ -7,7 +7,6 @@ the neighbouring blocks are; Viterbi decoding finds the best labelling of a page
 
 from __future__ import annotations
 
-import re
 from bisect import bisect_left
 from collections.abc import Iterator
 from functools import partial
@@ -22,7 +21,6 @@ from cabmeter.llm.html_blocks import Block, blocks
 from cabmeter.llm.labelled_pages import labelled_pages
 
 STEPS, RATE, DECAY = 100, 0.15, 0.002
-MARK = re.compile(r"[a-z]+")
 PLAIN = {"html", "body", "p"}
 WORDS, LINKED = (3, 7, 16, 41), (0.05, 0.5, 0.9)
 
@@ -31,16 +29,17 @@ def block_features(block: Block) -> list[str]:
     """Names of the features that a block has."""
     length = len(block.text)
     n_words = block.text.count(" ") + 1
-    names = {f"in {tag}" for tag, _ in block.path if tag not in PLAIN}
-    names |= {f"mark {word}" for _, marks in block.path if marks for word in MARK.findall(marks)}
-    names.add(f"words {bisect_left(WORDS, n_words)}")
-    names.add(f"linked {bisect_left(LINKED, block.linked / length)}")
+    names = [f"in {tag}" for tag in block.tags if tag not in PLAIN]
+    bare = not names
+    names += [f"mark {word}" for word in block.marks]
+    names.append(f"words {bisect_left(WORDS, n_words)}")
+    names.append(f"linked {bisect_left(LINKED, block.linked / length)}")
     if block.text[-1] in ".!?\"”:":
-        names.add("ends a sentence")
+        names.append("ends a sentence")
     if "©" in block.text:
-        names.add("copyright")
-    if not any(tag not in PLAIN for tag, _ in block.path):
-        names.add("bare")
+        names.append("copyright")
+    if bare:
+        names.append("bare")
     return [*names, "any"]
 
 

@@ -1,4 +1,5 @@
 import io
+import time
 
 import pytest
 
@@ -19,6 +20,25 @@ def test_blocks():
     assert blocks(None) == blocks("") == blocks("<title>open") == []
 
 
+def test_stray_quotes_and_short_comments():
+    def texts(html):
+        return [b.text for b in blocks(html)]
+
+    assert texts("<p>it</p><a href=x'>q</a><p>don't</p><p>z</p>") == ["it", "q", "don't", "z"]
+    assert texts("<p>a</p><!--><p>b</p><!---><p>c</p><!-- no > --><p>d</p>") == ["a", "b", "c", "d"]
+    assert texts("""<p class = 'a>b'>1<p title="c'>2<p id=x"y'>3<p "'>4<p a=b=">5""") == ["1", "3", "4", "5"]
+    assert texts('<p title="open>1</p><p>2') == ["1", "2"]
+
+
+def test_unclosed_elements_take_no_longer(model):
+    began = time.monotonic()
+    html = "".join(f'<div class="a b{i % 7}">x{i}</section>' for i in range(60_000))
+    cut = blocks(html)
+    assert len(cut) == 60_000 and set(cut[-1].marks) == {"a", "b"}
+    assert len(model.labels(cut)) == 60_000
+    assert time.monotonic() - began < 20
+
+
 def test_held_out_pages(model):
     wrong = total = 0
     for html, main in labelled_pages(100, seed=11):
