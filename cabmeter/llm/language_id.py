@@ -70,7 +70,7 @@ class LanguageModel:
     def predict(self, text: str | None) -> tuple[str, float]:
         """(language, its share of the likelihood); ``und`` and 0 where a text has no letter."""
         words = WORD.findall((text or "").lower())
-        if not self.languages or not any(map(str.isalpha, words)):
+        if not self.languages or not any(map(str.isalpha, text or "")):
             return UNKNOWN, 0.0
         if len(self.rows) > self.known + CACHED:
             self.rows = dict(list(self.rows.items())[: self.known])
