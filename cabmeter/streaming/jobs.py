@@ -7,8 +7,9 @@ stopped job resumes where it left off:
 * Appending jobs (``ingest_month_stream``, ``ingest_csv_stream``) write with
   the file sink, whose commit log makes each file's rows appear exactly once
   however often the job restarts. Rows are never dropped for arriving late.
-* Running aggregates (hourly pickups, route maxima, NULL counts, histogram)
-  keep one state row per key -- hours, routes, columns or buckets -- and write
+* Running aggregates (hourly pickups, route maxima, NULL counts, histogram,
+  busy spells) keep one state row per key -- hours, routes, columns, buckets or
+  spells -- and write
   the complete result each micro-batch with an idempotent overwrite.
 * The cleaned route top cannot be maintained from bounded state, because
   exact quartile fences move with every row; ``trip_top_stream`` appends each
@@ -22,11 +23,14 @@ arrived, every job returns an empty table.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabmeter.functions.numeric import bucket_index
-from cabmeter.functions.time import utc_month, utc_year
+from cabmeter.functions.time import utc_date, utc_month, utc_year
 from cabmeter.operators.features import valid_trips
 from cabmeter.operators.routes import trip_top
 from cabmeter.schema import PARTITION_COLUMNS, PICKUP, ROUTE, TRIP_COLUMNS, TRIP_SCHEMA
@@ -158,6 +162,45 @@ def running_histogram(trips: DataFrame, column: str = "trip_distance") -> DataFr
     return trips.groupBy(bucket_index(column).alias("split")).agg(F.count(F.lit(1)).alias("count"))
 
 
+def zone_spells(trips: DataFrame, quiet_minutes: int = 15) -> DataFrame:
+    """Busy spells of each zone: pickups less than ``quiet_minutes`` apart, with their first and last time.
+
+    State holds one row per spell. A late pickup may join two spells into one.
+    """
+    # Windows that only touch would merge, so they end a microsecond early.
+    gap = f"{quiet_minutes - 1} minutes 59 seconds 999999 microseconds"
+    return (
+        trips.where(F.col(PICKUP).isNotNull())
+        .groupBy(F.col("PULocationID").alias("zone"), F.session_window(PICKUP, gap))
+        .agg(F.min(PICKUP).alias("spell_start"), F.max(PICKUP).alias("spell_end"), F.count(F.lit(1)).alias("pickups"))
+        .drop("session_window")
+    )
+
+
+def unique_trips_stream(trips: DataFrame, table: str, checkpoint: str) -> DataFrame:
+    """Passes on each distinct trip record once, however late a copy comes; returns all passed on so far.
+
+    The table that the records go to is also the memory of what was seen, so
+    nothing has to be kept in state or forgotten. Copies share their pickup, so a
+    micro-batch is compared with the days that it touches alone. It is written
+    under its own number; a batch that is repeated after a stop replaces itself.
+    """
+    spark = trips.sparkSession
+    own, none = trips.columns, spark.createDataFrame([], trips.schema)
+    schema = none.withColumns({"batch": F.lit(0).cast("long"), "day": utc_date(PICKUP)}).schema
+
+    def pass_on(batch: DataFrame, batch_id: int) -> None:
+        new = batch.dropDuplicates().withColumn("day", utc_date(PICKUP))
+        days = [r["day"] for r in new.select("day").distinct().collect()]
+        seen = _written(spark, table, schema).where((F.col("batch") < batch_id) & (F.col("day").isin(days) | F.col("day").isNull()))
+        seen = seen.select(*(F.col(c).alias(f"_{c}") for c in own))
+        new = new.join(seen, reduce(and_, (new[c].eqNullSafe(seen[f"_{c}"]) for c in own)), "left_anti")
+        new.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch", "day").parquet(table)
+
+    _run(trips.writeStream.foreachBatch(pass_on), checkpoint)
+    return _written(spark, table, schema).select(*own)
+
+
 def trip_top_stream(trips: DataFrame, seen: str, output: str, checkpoint: str) -> DataFrame:
     """Keeps the cleaned route top 10 over all rows seen; returns the latest result.
 
@@ -219,6 +262,16 @@ def stream_distance_histogram(spark: SparkSession, base_dir: str, root: str | No
     return run_complete(running_histogram(trip_stream(spark, _trips_glob(base_dir))), f"{root}/result", f"{root}/checkpoint")
 
 
+def stream_zone_spells(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    root = root or scratch_dir(spark, "stream_zone_spells")
+    return run_complete(zone_spells(trip_stream(spark, _trips_glob(base_dir))), f"{root}/result", f"{root}/checkpoint")
+
+
+def stream_unique_trips(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    root = root or scratch_dir(spark, "stream_unique_trips")
+    return unique_trips_stream(trip_stream(spark, _trips_glob(base_dir)), f"{root}/trips", f"{root}/checkpoint")
+
+
 def stream_trip_top(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     root = root or scratch_dir(spark, "stream_trip_top")
     return trip_top_stream(

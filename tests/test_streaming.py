@@ -91,3 +91,33 @@ def test_jobs_wait_for_the_first_file(spark, workdir):
     assert {tuple(r) for r in found} == {(186, 161, 9.0, 3), (None, 161, 16.7, 1)}
     assert [tuple(r) for r in jobs.trip_top_stream(trips, *top).collect()] == [(186, 161, 9.0)]
     assert jobs.run_complete(jobs.running_nulls(trips), f"{workdir}/n", f"{workdir}/ck_n").first()["PULocationID_nulls"] == 1
+
+
+def test_late_pickups_join_spells(spark, workdir):
+    def at(*minutes, zone=7):
+        return [trip(PULocationID=zone, tpep_pickup_datetime=dt.datetime(2022, 5, 1, 12) + dt.timedelta(minutes=m)) for m in minutes]
+
+    def spells():
+        found = jobs.run_complete(jobs.zone_spells(jobs.trip_stream(spark, f"{workdir}/in")), f"{workdir}/out", f"{workdir}/ck")
+        return sorted((r["zone"] or 0, r["spell_start"].minute, r["spell_end"].minute, r["pickups"]) for r in found.collect())
+
+    write_batches(spark, f"{workdir}/in", [at(0, 15, 15, 40) + at(3, zone=None) + [trip(tpep_pickup_datetime=None)]])
+    assert spells() == [(0, 3, 3, 1), (7, 0, 0, 1), (7, 15, 15, 2), (7, 40, 40, 1)]
+    write_batches(spark, f"{workdir}/in", [at(27, 1)])
+    assert spells() == [(0, 3, 3, 1), (7, 0, 40, 6)]
+
+
+def test_copies_are_dropped_however_late(spark, workdir):
+    def unique():
+        return jobs.unique_trips_stream(jobs.trip_stream(spark, f"{workdir}/in", 1), f"{workdir}/t", f"{workdir}/ck")
+
+    far_off = trip(tpep_pickup_datetime=dt.datetime(2088, 1, 1))
+    first = [trip(), trip(), trip(VendorID=None), trip(extra=0.0), trip(tpep_pickup_datetime=None), far_off]
+    second = [trip(), trip(VendorID=None), trip(extra=-0.0), trip(store_and_fwd_flag="n"), trip(tpep_pickup_datetime=None), trip(extra=1.0)]
+    write_batches(spark, f"{workdir}/in", [first, first[:2]])
+    assert unique().count() == 5
+    write_batches(spark, f"{workdir}/in", [second, second])
+    found = unique()
+    assert found.columns == TRIP_COLUMNS and found.count() == 7
+    write_batches(spark, f"{workdir}/in", [first + second])
+    assert unique().count() == 7
