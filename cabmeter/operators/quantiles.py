@@ -4,22 +4,14 @@ Exact quantiles use the discrete definition: over the n non-null values of a
 group, sorted ascending, the p-quantile is the value at rank ceil(p * n)
 (1-based), so it is always an observed value and never interpolated.
 
-``exact_quantiles`` never sends a whole group to one task, so one group may hold
-any share of the rows:
-
-1. Equal (group keys, value) pairs are counted, combined before the shuffle.
-2. The counts are range-partitioned on (group keys, value) and stored with the
-   number of their partition. A hot group is spread over many consecutive
-   partitions, each a slice of its values. Range boundaries are sampled anew
-   whenever the shuffle runs, so both later steps read the stored slices.
-3. A small table of (partition, group) slice sizes gives, per slice, the number
-   of the group's values that lie in earlier slices, and the group size n.
-4. Only the slices that hold a wanted rank are kept; a running count inside each
-   such slice finds the value at that rank.
-
-Memory per task is bounded by the slice size, not by the group size. The
-approximate variant, ``approx_quantiles``, is one ``percentile_approx``
-aggregation: mergeable sketches of bounded size, combined map-side.
+``exact_quantiles`` sketches every group first (``percentile_approx``, combined
+map-side). Of a group with fewer values than half the sketch's accuracy every
+value is kept, so its quantiles are exact already. For a larger group the sketch
+is a bracket: values below it are only counted, and the few inside are counted one
+by one until the wanted rank is reached. So one group may hold any share of the
+rows: its values never come together in one task.
+
+``approx_quantiles`` is the sketch alone.
 """
 
 from __future__ import annotations
@@ -29,95 +21,55 @@ from pyspark.sql import functions as F
 
 from cabmeter.sources.files import stored
 
-_ALL = "_all_rows"
-
-
-def _keys_or_constant(df: DataFrame, keys):
-    keys = list(keys)
-    if keys:
-        return df, keys, False
-    return df.withColumn(_ALL, F.lit(0)), [_ALL], True
+_ALL = "all_rows"
 
 
 def _null_safe(left: DataFrame, right: DataFrame, cols) -> Column:
     cond = None
     for c in cols:
-        term = left[c].eqNullSafe(right[c])
+        term = left[c].eqNullSafe(right[f"_{c}"])
         cond = term if cond is None else cond & term
     return cond
 
 
-def exact_quantiles(
-    df: DataFrame,
-    keys,
-    value: str,
-    probs: dict[str, float],
-    num_partitions: int | None = None,
-) -> DataFrame:
+def exact_quantiles(df: DataFrame, keys, value: str, probs: dict[str, float], accuracy: int = 20_000) -> DataFrame:
     """Exact discrete quantiles of ``value`` per group of ``keys``.
 
     Returns one row per group with at least one non-null value: the keys, ``n``
     (the non-null count, repeated rows counting each time) and one column per
     entry of ``probs`` (name -> probability in (0, 1]). NULL keys form groups.
-    An empty ``keys`` list means one group over the whole table. Runs a job that
-    stores the counted values.
+    An empty ``keys`` list means one group over the whole table. ``accuracy`` only
+    decides which groups count as large. Runs a job that stores the sketches.
     """
-    spark = df.sparkSession
-    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    df, keys, constant = _keys_or_constant(df, keys)
-
-    values = df.select(*[F.col(k) for k in keys], F.col(value).cast("double").alias("_v")).where(
-        F.col("_v").isNotNull()
-    )
-    order = [F.col(k).asc_nulls_first() for k in keys] + [F.col("_v").asc()]
-    counted = values.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
-    counted = stored(counted.repartitionByRange(parts, *order).withColumn("_p", F.spark_partition_id()), "value_slices")
-
-    # Slice sizes per (partition, group); their running sum in partition order
-    # is the number of the group's values held by earlier slices.
-    group = Window.partitionBy(*keys)
-    earlier = group.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
-    slices = (
-        counted.groupBy("_p", *keys)
-        .agg(F.sum("_c").alias("_bc"))
-        .withColumn("n", F.sum("_bc").over(group))
-        .withColumn("_off", F.coalesce(F.sum("_bc").over(earlier), F.lit(0)))
-    )
-
-    # The wanted ranks, and the slice that holds each of them.
-    wanted = F.array(
-        *[F.struct(F.lit(name).alias("_q"), F.ceil(F.lit(float(p)) * F.col("n")).alias("_r")) for name, p in probs.items()]
-    )
-    targets = (
-        slices.select("_p", *keys, "n", "_off", "_bc", F.inline(wanted))
-        .where((F.col("_r") > F.col("_off")) & (F.col("_r") <= F.col("_off") + F.col("_bc")))
-        .drop("_bc")
-    )
-
-    t = targets.alias("t")
-    c = counted.alias("c")
-    joined = c.join(t, _null_safe(c, t, ["_p", *keys])).select(
-        *[F.col(f"c.{k}").alias(k) for k in keys],
-        F.col("c._p").alias("_p"),
-        F.col("c._v").alias("_v"),
-        F.col("c._c").alias("_c"),
-        F.col("t._q").alias("_q"),
-        F.col("t._r").alias("_r"),
-        F.col("t._off").alias("_off"),
-        F.col("t.n").alias("n"),
-    )
-    running = Window.partitionBy("_p", *keys, "_q").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    hits = (
-        joined.withColumn("_cum", F.col("_off") + F.sum("_c").over(running))
-        .where((F.col("_cum") - F.col("_c") < F.col("_r")) & (F.col("_r") <= F.col("_cum")))
-    )
-    out = hits.groupBy(*keys).agg(
-        F.max("n").alias("n"),
-        *[F.max(F.when(F.col("_q") == name, F.col("_v"))).alias(name) for name in probs],
+    names = list(probs)
+    if not keys:
+        return exact_quantiles(df.withColumn(_ALL, F.lit(0)), [_ALL], value, probs, accuracy).drop(_ALL)
+    values = df.select(*(F.col(k) for k in keys), F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    # The sketch may be off by 1 / accuracy of the rows; the bracket leaves five times as much on both sides.
+    margin = 5 / accuracy
+    asked = [q for p in probs.values() for q in (p, max(0.0, p - margin), min(1.0, p + margin))]
+    counted = [F.count(F.lit(1)).alias("n"), F.percentile_approx("_v", [float(q) for q in asked], accuracy).alias("_q")]
+    found = stored(values.groupBy(*keys).agg(*counted).where("n > 0"), "value_sketches")
+    large = F.col("n") >= accuracy // 2
+    small = found.where(~large).select(*keys, "n", *(F.col("_q")[3 * i].alias(name) for i, name in enumerate(names)))
+    brackets = F.array(
+        *(
+            F.struct(F.lit(name).alias("_name"), F.ceil(F.lit(float(p)) * F.col("n")).alias("_rank"), F.col("_q")[3 * i + 1].alias("_low"), F.col("_q")[3 * i + 2].alias("_high"))
+            for i, (name, p) in enumerate(probs.items())
+        )
     )
-    if constant:
-        out = out.drop(_ALL)
-    return out
+    hot = stored(found.where(large).select(*(F.col(k).alias(f"_{k}") for k in keys), "n", brackets.alias("_brackets")), "value_brackets")
+    if hot.isEmpty():
+        return small
+
+    inside = values.join(hot, _null_safe(values, hot, keys)).select(*keys, "n", "_v", F.inline("_brackets")).where(F.col("_v") <= F.col("_high"))
+    place = F.when(F.col("_v") >= F.col("_low"), F.col("_v"))
+    group = [*keys, "n", "_name", "_rank"]
+    counts = inside.groupBy(*group, place.alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
+    so_far = F.sum("_c").over(Window.partitionBy(*group).orderBy(F.col("_v").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0))
+    hits = counts.withColumn("_sum", so_far).where((F.col("_sum") >= F.col("_rank")) & (F.col("_sum") - F.col("_c") < F.col("_rank")))
+    exact = hits.groupBy(*keys, "n").agg(*(F.max(F.when(F.col("_name") == name, F.col("_v"))).alias(name) for name in names))
+    return small.unionByName(exact)
 
 
 def approx_quantiles(

@@ -3,6 +3,7 @@
 import math
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from cabmeter.operators.quantiles import approx_quantiles, exact_quantiles, quartile_fences
@@ -15,7 +16,8 @@ def brute(values, p):
     return vals[math.ceil(p * len(vals)) - 1]
 
 
-def test_exact_quantiles_match_brute_force_with_a_hot_group(spark):
+@pytest.mark.parametrize("accuracy", [20_000, 8002, 8000, 1000, 100])
+def test_exact_quantiles_match_brute_force_with_a_hot_group(spark, accuracy):
     rnd = random.Random(7)
     rows = []
     # One hot group holds most rows; others are tiny; NULL keys and values occur.
@@ -27,7 +29,8 @@ def test_exact_quantiles_match_brute_force_with_a_hot_group(spark):
     rows += [(None, None, 1.0), (None, None, 3.0), ("hot", 1, None), ("nulls", 0, None)]
     df = spark.createDataFrame(rows, "k string, j int, v double")
     probs = {"q1": 0.25, "q2": 0.5, "q3": 0.75, "top": 1.0}
-    got = {(r["k"], r["j"]): r for r in exact_quantiles(df, ["k", "j"], "v", probs, num_partitions=16).collect()}
+    rows_by_group = exact_quantiles(df.repartition(5), ["k", "j"], "v", probs, accuracy=accuracy)
+    got = {(r["k"], r["j"]): r for r in rows_by_group.collect()}
     groups = {}
     for k, j, v in rows:
         groups.setdefault((k, j), []).append(v)
@@ -44,8 +47,9 @@ def test_whole_table_quantiles_and_repartition_invariance(spark):
     values = [float(v) for v in range(1, 9)]
     df = spark.createDataFrame([(v,) for v in values], "v double")
     for parts in (1, 3, 8):
-        r = exact_quantiles(df.repartition(parts), [], "v", {"q1": 0.25, "q3": 0.75}).collect()[0]
-        assert (r["q1"], r["q3"]) == (2.0, 6.0)
+        for accuracy in (20_000, 10):
+            r = exact_quantiles(df.repartition(parts), [], "v", {"q1": 0.25, "q3": 0.75}, accuracy).collect()[0]
+            assert (r["q1"], r["q3"]) == (2.0, 6.0)
 
 
 def test_fences(spark):
