@@ -9,7 +9,9 @@ extends the match both ways, and adjoining matches merge into maximal repeats.
 
 Windows that repeat inside one batch are settled there: only the document with
 the smallest id sends its copies on, so a passage found in a third of all
-documents reaches its cell from one document per batch.
+documents reaches its cell from one document per batch. Windows around a common
+phrase, such as a license line, share an anchor without being equal; where that
+would overload a cell, they are dealt out by their own hash instead.
 """
 
 from __future__ import annotations
@@ -23,11 +25,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from cabmeter.llm.batches import as_bytes, int_lists, partitions, text_slices
+from cabmeter.llm.batches import as_bytes, int_lists, partitions, stored, text_slices
 
 GRAM = 8
 #: Text whose windows meet in one cell at most, on average; there are more cells than shuffle partitions where that takes more.
 CELL_BYTES = 16 << 20
+#: A cell that would get this many times the average is dealt out by window. One document in SAMPLED shows which.
+OVERLOAD, SAMPLED = 4, 32
 LAST = np.iinfo(np.int64).max
 BASE = 0x9E3779B97F4A7C15 | 1
 RUNS = "cell int, ids array<long>, keys array<long>, starts array<int>, counts array<int>, windows binary"
@@ -97,7 +101,8 @@ def _repeated(window: np.ndarray, rank: np.ndarray) -> np.ndarray:
     return later
 
 
-def _seed(batches: Iterator[pa.RecordBatch], length: int, cells: int) -> Iterator[pa.RecordBatch]:
+def _dealt(batches: Iterator[pa.RecordBatch], length: int, cells: int, hot: np.ndarray) -> Iterator[tuple]:
+    """(documents, row, start, window, cell) of every window in each slice of a batch."""
     hashes = WordHashes()
     for part in text_slices(batches, "text", 6 << 20):
         found = [windows(t.split(), length, hashes) for t in as_bytes(part.column("text"))]
@@ -109,10 +114,33 @@ def _seed(batches: Iterator[pa.RecordBatch], length: int, cells: int) -> Iterato
         row = np.repeat(np.arange(len(counts)), counts)
         ids, keys = part.column("id").to_numpy(), part.column("key").to_numpy()
         start = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
-        # What this batch has settled goes to negative cells by document, the rest is dealt out by anchor: also the
+        # What this batch has settled goes to negative cells by text, the rest is dealt out by anchor: also the
         # second copy within one document, as another batch may hold an earlier document with the same window.
         later = _repeated(window, ids[row])
-        cell = np.where(later, -1 - ids[row] % cells, (_mixed(anchor) % np.uint64(cells)).astype(np.int64))
+        cell = (_mixed(anchor) % np.uint64(cells)).astype(np.int64)
+        cell = np.where(np.isin(cell, hot), (_mixed(window) % np.uint64(cells)).astype(np.int64), cell)
+        yield ids, keys, row, start, window, np.where(later, -1 - keys[row] % cells, cell)
+
+
+def _load(batches: Iterator[pa.RecordBatch], length: int, cells: int) -> Iterator[pa.RecordBatch]:
+    for *_, cell in _dealt(batches, length, cells, np.empty(0, np.int64)):
+        found, n = np.unique(cell[cell >= 0], return_counts=True)
+        yield pa.RecordBatch.from_pydict({"cell": found, "n": n})
+
+
+def overloaded(docs: DataFrame, length: int, cells: int) -> np.ndarray:
+    """Cells that windows with a common anchor would overload: at most one in OVERLOAD.
+
+    Only the balance of the work depends on them; equal windows meet in either case.
+    """
+    loads = docs.where(F.rand(0) * SAMPLED < 1).mapInArrow(partial(_load, length=length, cells=cells), "cell long, n long")
+    loads = stored(loads.groupBy("cell").agg(F.sum("n").alias("n")), "cell_loads")
+    limit = OVERLOAD * (loads.agg(F.sum("n")).first()[0] or 0) / cells
+    return np.array(sorted(r["cell"] for r in loads.where(F.col("n") > limit).select("cell").collect()), np.int64)
+
+
+def _seed(batches: Iterator[pa.RecordBatch], length: int, cells: int, hot: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for ids, keys, row, start, window, cell in _dealt(batches, length, cells, hot):
         order = np.argsort(cell, kind="stable")
         cell, row, start, window = cell[order], row[order], start[order], window[order]
         at, size = _runs(cell, row, start - np.arange(len(start)))
@@ -159,7 +187,7 @@ def repeats(docs: DataFrame, length: int) -> DataFrame:
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     cells = max(2 * partitions(docs), size // CELL_BYTES + 1)
-    seeds = docs.mapInArrow(partial(_seed, length=length, cells=cells), RUNS)
+    seeds = docs.mapInArrow(partial(_seed, length=length, cells=cells, hot=overloaded(docs, length, cells)), RUNS)
     return seeds.groupBy("cell").applyInArrow(_extend, COVERS)
 
 
@@ -197,6 +225,6 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.col(text_col).alias("text"),
     )
     runs = repeats(rows.select("id", "key", "text"), length)
-    runs = runs.groupBy("id", "key").agg(F.collect_list(F.struct("start", "count")).alias("runs"))
+    runs = runs.groupBy("id", "key").agg(F.collect_set(F.struct("start", "count")).alias("runs"))
     found = rows.join(runs, ["id", "key"], "left").select(F.col("own_id").alias("id"), "text", "runs")
     return found.mapInArrow(partial(_cut, length=length), "id long, n_words long, n_removed long, kept string")

@@ -1,8 +1,11 @@
 import hashlib
+import math
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
+from functools import partial
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -129,20 +132,46 @@ def test_components_of_a_long_chain(spark):
     assert {r["node"]: r["root"] for r in components(edges).collect()} == {**dict.fromkeys(range(41), 0), 100: 100, 101: 100}
 
 
+def without_passages(texts, length):
+    """(id, number of words, kept words) of (id, text) rows, by comparing every window with every other."""
+    first, rows = {}, [(math.inf if doc_id is None else doc_id, split(text)) for doc_id, text in texts]
+    for rank, own in rows:
+        for i in range(len(own) - length + 1):
+            window = tuple(own[i : i + length])
+            first[window] = min(rank, first.get(window, rank))
+    for (doc_id, _), (rank, own) in zip(texts, rows):
+        stay = [True] * len(own)
+        for i in range(len(own) - length + 1):
+            if first[tuple(own[i : i + length])] < rank:
+                stay[i : i + length] = [False] * length
+        yield doc_id, len(own), " ".join(w for w, s in zip(own, stay) if s)
+
+
 @pytest.mark.parametrize("length", [5, 50])
 def test_repeated_passages(docs, rows, length):
-    first, own = {}, {doc_id: split(text) for doc_id, text, *_ in rows}
-    for doc_id in sorted(own):
-        for i in range(len(own[doc_id]) - length + 1):
-            first.setdefault(tuple(own[doc_id][i : i + length]), doc_id)
-    got = {r["id"]: r for r in substring_dedup.without_repeats(docs, length=length).collect()}
-    for doc_id, text in own.items():
-        stay = [True] * len(text)
-        for i in range(len(text) - length + 1):
-            if first[tuple(text[i : i + length])] < doc_id:
-                stay[i : i + length] = [False] * length
-        assert got[doc_id]["kept"] == " ".join(w for w, s in zip(text, stay) if s)
-        assert (got[doc_id]["n_words"], got[doc_id]["n_removed"]) == (len(text), stay.count(False))
+    got = substring_dedup.without_repeats(docs, length=length).collect()
+    wanted = Counter(without_passages([(doc_id, text) for doc_id, text, *_ in rows], length))
+    assert Counter((r["id"], r["n_words"], r["kept"]) for r in got) == wanted
+    assert all(r["n_removed"] == r["n_words"] - len(r["kept"].split()) for r in got)
+
+
+def test_a_common_phrase_fills_no_cell(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "SAMPLED", 1)
+    phrase, passage = words(1, 20), words(2, 60)
+    texts = [(None if i % 3 == 0 else i, " ".join([*words(i + 100, 60), *phrase, *words(i + 900, 60), *(passage if i % 9 == 0 else [])])) for i in range(200)]
+    texts += texts[:9]
+    docs = spark.createDataFrame(texts, "id long, text string").repartition(4)
+    keyed = docs.select(F.coalesce("id", F.lit(substring_dedup.LAST)).alias("id"), F.xxhash64("text").alias("key"), "text")
+
+    def sizes(hot):
+        seeds = keyed.mapInArrow(partial(substring_dedup._seed, length=50, cells=64, hot=hot), substring_dedup.RUNS)
+        return sorted(r[1] for r in seeds.where("cell >= 0").groupBy("cell").agg(F.sum(F.length("windows"))).collect())
+
+    before, after = sizes(np.empty(0, np.int64)), sizes(substring_dedup.overloaded(keyed, 50, 64))
+    assert before[-1] > 10 * before[len(before) // 2] and after[-1] < 5 * after[len(after) // 2]
+    assert sum(before) == sum(after)
+    got = Counter((r["id"], r["n_words"], r["kept"]) for r in substring_dedup.without_repeats(docs.withColumnRenamed("id", "doc_id")).collect())
+    assert got == Counter(without_passages(texts, 50))
 
 
 def test_every_copy_of_an_earlier_passage_goes(spark):
