@@ -138,8 +138,8 @@ def fold_index(changes: DataFrame) -> DataFrame:
     ``changes`` has digest, copies (negative for deletions) and best, the
     preferred row among the inserted ones. The rows of an existing index are
     themselves changes, so an index is maintained by folding its union with the
-    new ones. A digest whose copies reach zero is no longer live. After a
-    deletion ``best`` may name a deleted row; only digest and copies are exact.
+    new ones. A digest whose copies reach zero is no longer live. Deletions leave
+    ``best`` as it is; ``updated_index`` finds another row where it was deleted.
     """
     lanes = changes.groupBy("digest", F.pmod(F.xxhash64("best", "copies"), F.lit(LANES)).alias("lane"), (F.col("copies") < 0).alias("gone")).agg(
         F.sum("copies").alias("copies"), F.min("best").alias("best")
@@ -158,11 +158,25 @@ def digests(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         F.struct(
             (-F.length(F.coalesce(F.col(text_col), F.lit("")))).alias("shorter"),
             F.col(id_col).isNull().alias("no_id"),
-            F.col(id_col).cast("long").alias("id"),
+            F.col(id_col).alias("id"),
         ).alias("best"),
     )
 
 
+def updated_index(index: DataFrame, inserted: DataFrame, deleted: DataFrame, live: DataFrame) -> DataFrame:
+    """The index after documents came and went; all four are rows as ``digests`` and ``fold_index`` give them.
+
+    ``live`` are the documents that remain. Only those that share a digest with a
+    deleted kept row are looked at again.
+    """
+    changes = index.unionByName(inserted).unionByName(deleted.withColumn("copies", -F.col("copies")))
+    folded = stored(fold_index(changes), "index")
+    lost = stored(folded.join(deleted.select("digest", "best").distinct(), ["digest", "best"], "left_semi"), "lost_rows")
+    renewed = live.join(lost.select("digest"), "digest", "left_semi").groupBy("digest").agg(F.min("best").alias("best"))
+    kept = folded.join(lost.select("digest"), "digest", "left_anti")
+    return kept.unionByName(lost.drop("best").join(renewed, "digest").select(*folded.columns))
+
+
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Groups documents whose texts are equal but for white space.
 

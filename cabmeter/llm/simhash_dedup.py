@@ -30,7 +30,6 @@ BLOCKS = (range(0, 21), range(21, 42), range(42, 64))
 #: Variants that meet in one cell at most, on average; there are more cells than shuffle partitions where that takes more.
 CELL_VARIANTS = 4_000_000
 PACKED = "cell int, prints binary, masks binary"
-RANKED = "rank struct<no_id: boolean, id: long, digest: binary>, print long"
 
 
 def fingerprint(text: bytes, shingle: int) -> int:
@@ -54,10 +53,15 @@ def _fingerprints(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[p
         yield pa.RecordBatch.from_pydict(columns | {"print": pa.array(prints.view(np.int64))})
 
 
+def _with_print(rows: DataFrame, shingle: int) -> DataFrame:
+    """Replaces the text of each row by its fingerprint."""
+    schema = rows.drop("text").withColumn("print", F.lit(0).cast("long")).schema
+    return rows.mapInArrow(partial(_fingerprints, shingle=shingle), schema)
+
+
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 4) -> DataFrame:
     """(id, print) for each document; the 64 bits are held in a signed long. NULL texts have no words."""
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(partial(_fingerprints, shingle=shingle), "id long, print long")
+    return _with_print(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), shingle)
 
 
 def text_digest(text: Column) -> Column:
@@ -181,9 +185,9 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     not be unique: rows are told apart by id and text, and of rows that agree in
     both one stays.
     """
-    ranked = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).cast("long").alias("id"), text_digest(F.col(text_col)).alias("digest"))
+    ranked = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), text_digest(F.col(text_col)).alias("digest"))
     rows = docs.select(ranked.alias("rank"), F.col(text_col).alias("text"))
-    prints = stored(rows.mapInArrow(partial(_fingerprints, shingle=shingle), RANKED), "fingerprints")
+    prints = stored(_with_print(rows, shingle), "fingerprints")
     least = _grouped(prints, "rank", distance).groupBy("root").agg(F.min("first").alias("kept"))
     kept = least.select(row_key("kept.id").alias("key"), "kept.digest")
     keyed = docs.select(F.struct(*docs.columns).alias("row"), row_key(id_col).alias("key"), text_digest(F.col(text_col)).alias("digest"))

@@ -23,9 +23,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 from xxhash import xxh64_intdigest
 
 from cabmeter.llm.batches import as_bytes, int_lists, partitions, stored, text_slices
+from cabmeter.llm.positions import running_totals
 
 GRAM = 8
 #: Text whose windows meet in one cell at most, on average; there are more cells than shuffle partitions where that takes more.
@@ -216,8 +218,15 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Every word goes that lies in a window of ``length`` words which also starts
     in a document with a smaller id; ``kept`` joins the other words by one space.
     Windows are judged on the texts as given. NULL texts have no words, texts
-    shorter than the window stay whole, and a NULL id counts as the largest.
+    shorter than the window stay whole, and a NULL id counts as the largest. Ids
+    that are no whole numbers are numbered in their order first.
     """
+    if not isinstance(docs.schema[id_col].dataType, IntegralType):
+        ids = docs.select(F.col(id_col).alias("_id")).where("_id is not null").distinct()
+        ranks = stored(running_totals(ids, [F.col("_id")]).select("_id", F.col("before").alias("_rank")), "id_ranks")
+        texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text")).join(ranks, "_id", "left")
+        found = without_repeats(texts.select("_rank", "text"), "_rank", "text", length).withColumnRenamed("id", "_rank")
+        return found.join(ranks, "_rank", "left").select(F.col("_id").alias("id"), "n_words", "n_removed", "kept")
     rows = docs.select(
         F.col(id_col).cast("long").alias("own_id"),
         F.coalesce(F.col(id_col).cast("long"), F.lit(LAST)).alias("id"),

@@ -103,8 +103,13 @@ def read_records(stream: BinaryIO) -> Iterator[dict]:
         }
 
 
+def file_system(folder: str) -> tuple[FileSystem, str]:
+    """The file system of a folder and the path in it. Spark's names for S3 (s3a, s3n) are understood."""
+    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", folder))
+
+
 def _write(batches: Iterator[pa.RecordBatch], folder: str, date: str) -> Iterator[pa.RecordBatch]:
-    files, root = FileSystem.from_uri(folder)
+    files, root = file_system(folder)
     out, path, count = None, "", 0
     for part in text_slices(batches, "payload"):
         for name, uri, payload, first in zip(part.column("name").to_pylist(), part.column("uri").to_pylist(), as_bytes(part.column("payload")), part.column("first").to_pylist()):
@@ -141,7 +146,7 @@ def write_archives(
     """
     payload = F.coalesce(F.col(payload_col), F.lit(""))
     rows = pages.select(
-        F.col(id_col).cast("long").alias("id"),
+        F.col(id_col).alias("id"),
         row_key(id_col).alias("key"),
         F.col(uri_col).alias("uri"),
         payload.alias("payload"),
@@ -155,7 +160,7 @@ def write_archives(
 
 
 def _read(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
-    files, root = FileSystem.from_uri(folder)
+    files, root = file_system(folder)
     schema = pa.schema([(n, {"binary": pa.binary(), "long": pa.int64(), "boolean": pa.bool_()}.get(t, pa.string())) for n, t in (x.split() for x in RECORDS.split(", "))])
     for batch in batches:
         for path in batch.column("path").to_pylist():
@@ -181,6 +186,6 @@ def archive_folder(pages: DataFrame) -> str:
     folder = scratch_dir(pages.sparkSession, "warc")
     if "://" not in folder:
         folder = re.sub("^file:/*|^/*", "file:///", folder, count=1)
-    files, root = FileSystem.from_uri(folder)
+    files, root = file_system(folder)
     files.create_dir(root)
     return folder

@@ -188,3 +188,25 @@ def test_empty_tables(spark):
     assert exact_dedup.exact_duplicates(none).count() == 0
     assert simhash_dedup.near_duplicates(none).count() == 0
     assert substring_dedup.without_repeats(none).count() == 0
+
+
+def test_ids_may_be_text(spark, docs, rows):
+    named = docs.select(F.concat(F.lit("doc-"), F.lpad(F.col("doc_id").cast("string"), 4, "0")).alias("doc_id"), "text")
+    for job in (exact_dedup.exact_duplicates, simhash_dedup.near_duplicates, substring_dedup.without_repeats):
+        by_number, by_name = job(docs).collect(), job(named).collect()
+        as_name = lambda v: f"doc-{v:04}" if isinstance(v, int) else v
+        ids = [c for c in by_number[0].asDict() if c in ("id", "keep_id", "component_id")]
+        wanted = {as_name(r["id"]): {c: as_name(r[c]) if c in ids else r[c] for c in r.asDict()} for r in by_number}
+        assert {r["id"]: r.asDict() for r in by_name} == wanted
+    assert exact_dedup.drop_exact_duplicates(named).count() == exact_dedup.drop_exact_duplicates(docs).count()
+    assert simhash_dedup.drop_near_duplicates(named).count() == simhash_dedup.drop_near_duplicates(docs).count()
+
+
+def test_index_names_another_row_when_the_kept_one_goes(spark):
+    def rows(*texts):
+        return exact_dedup.digests(spark.createDataFrame(texts, "doc_id long, text string"), "doc_id", "text")
+
+    first = [(1, "a b "), (2, "ab"), (3, "ab"), (4, "c"), (5, "d"), (6, "d")]
+    index = exact_dedup.fold_index(rows(*first))
+    found = exact_dedup.updated_index(index, rows((7, "ab"), (8, "e")), rows((1, "a b "), (4, "c"), (6, "d")), rows((2, "ab"), (3, "ab"), (5, "d"), (7, "ab"), (8, "e")))
+    assert sorted((r["best"]["id"], r["copies"]) for r in found.collect()) == [(2, 3), (5, 1), (8, 1)]

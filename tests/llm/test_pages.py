@@ -86,3 +86,18 @@ def test_damaged_archives():
         list(warc.read_records(io.BytesIO(good + good[:-20])))
     packed = warc.zlib.compress(warc.zlib.decompress(good, 31).replace(b"\r\npayload\r\n", b"\r\npayl0ad\r\n"), wbits=31)
     assert [r["verified"] for r in warc.read_records(io.BytesIO(packed))] == [False]
+
+
+def test_archive_folders_on_s3(monkeypatch):
+    asked = []
+    monkeypatch.setattr(warc, "FileSystem", type("Recorder", (), {"from_uri": staticmethod(asked.append)}))
+    for folder in ("s3a://bucket/x", "s3://bucket/x", "file:///x"):
+        warc.file_system(folder)
+    assert asked == ["s3://bucket/x", "s3://bucket/x", "file:///x"]
+
+
+def test_pages_with_text_ids(spark):
+    pages = spark.createDataFrame([("p-2", "u", "same"), ("p-1", "v", "same")], "page_id string, url string, html string")
+    folder = warc.archive_folder(pages)
+    found = warc.read_archives(warc.write_archives(pages, folder), folder).collect()
+    assert {r["record_id"]: r["refers_to"] for r in found} == {"urn:page:p-1": None, "urn:page:p-2": "urn:page:p-1"}
