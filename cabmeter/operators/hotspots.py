@@ -29,9 +29,10 @@ def pickup_hotspots(trips: DataFrame, cells_per_degree: int = 200, one_in: int =
     not count. At most ``one_in`` cells can be dense, so these few are linked on the
     driver; everything else is counted in Spark.
     """
-    at = {name: F.col(f"pickup_{name}") for name in ("longitude", "latitude")}
-    placed = trips.where((at["longitude"] != 0) | (at["latitude"] != 0)).dropna(subset=["pickup_longitude", "pickup_latitude"])
-    x, y = (F.floor(c.cast("decimal(20,12)") * cells_per_degree).cast("int") for c in at.values())
+    # Decimal sums are exact, so the means don't depend on the order of rows.
+    at = {name: F.col(f"pickup_{name}").cast("decimal(20,12)") for name in ("longitude", "latitude")}
+    placed = trips.where((F.col("pickup_longitude") != 0) | (F.col("pickup_latitude") != 0)).dropna(subset=["pickup_longitude", "pickup_latitude"])
+    x, y = (F.floor(c * cells_per_degree).cast("int") for c in at.values())
     sums = {name: F.sum(c).alias(name) for name, c in at.items()}
     cells = stored(placed.groupBy(x.alias("cx"), y.alias("cy")).agg(F.count(F.lit(1)).alias("pickups"), *sums.values()), "cells")
     total = cells.agg(F.sum("pickups")).first()[0] or 0
@@ -41,5 +42,5 @@ def pickup_hotspots(trips: DataFrame, cells_per_degree: int = 200, one_in: int =
     return dense.join(named, ["cx", "cy"]).groupBy("x", "y").agg(
         F.count(F.lit(1)).alias("cells"),
         F.sum("pickups").alias("pickups"),
-        *((F.sum(name) / F.sum("pickups")).alias(name) for name in at),
+        *((F.sum(name).cast("double") / F.sum("pickups")).alias(name) for name in at),
     )

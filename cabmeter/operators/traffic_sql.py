@@ -32,7 +32,7 @@ GROUP BY a.i, 1, 2, 3, 4, 5"""
 
 LEGACY_HOTSPOTS_SQL = """WITH RECURSIVE cells AS (
   SELECT CAST(floor(CAST(pickup_longitude AS DECIMAL(18, 8)) * 200) AS INTEGER) AS cx, CAST(floor(CAST(pickup_latitude AS DECIMAL(18, 8)) * 200) AS INTEGER) AS cy,
-         count(*) AS n, sum(pickup_longitude) AS lon, sum(pickup_latitude) AS lat
+         count(*) AS n, sum(CAST(pickup_longitude AS DECIMAL(18, 8))) AS lon, sum(CAST(pickup_latitude AS DECIMAL(18, 8))) AS lat
   FROM trips_legacy WHERE pickup_longitude <> 0 OR pickup_latitude <> 0 GROUP BY ALL
 ),
 dense AS (SELECT * FROM cells WHERE n * 500 >= (SELECT sum(n) FROM cells)),
@@ -41,7 +41,7 @@ reached(cx, cy, x, y) AS (
   UNION SELECT d.cx, d.cy, r.x, r.y FROM reached r JOIN dense d ON abs(d.cx - r.cx) <= 1 AND abs(d.cy - r.cy) <= 1
 ),
 named AS (SELECT cx, cy, min((x, y)) AS first FROM reached GROUP BY cx, cy)
-SELECT first[1] AS x, first[2] AS y, count(*) AS cells, CAST(sum(n) AS BIGINT) AS pickups, sum(lon) / sum(n) AS longitude, sum(lat) / sum(n) AS latitude
+SELECT first[1] AS x, first[2] AS y, count(*) AS cells, CAST(sum(n) AS BIGINT) AS pickups, CAST(sum(lon) AS DOUBLE) / sum(n) AS longitude, CAST(sum(lat) AS DOUBLE) / sum(n) AS latitude
 FROM named JOIN dense USING (cx, cy) GROUP BY first"""
 
 YEAR, MONTH = ("CAST({}(tpep_pickup_datetime AT TIME ZONE 'UTC') AS INTEGER)".format(part) for part in ("year", "month"))
