@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cabmeter.operators.features import with_year_month
 from cabmeter.plans import tables
-from cabmeter.schema import TRIP_COLUMNS
-from cabmeter.sources import files
+from cabmeter.schema import PARTITION_COLUMNS, TRIP_COLUMNS
+from cabmeter.sources import compaction, files
 
 
 def write_formats(spark: SparkSession, base_dir: str, fmt: str = "orc", output: str | None = None) -> DataFrame:
@@ -27,3 +28,21 @@ def write_partitioned(spark: SparkSession, base_dir: str, fmt: str = "parquet",
     path = output or files.scratch_dir(spark, "trips_partitioned")
     files.write_partitioned(with_year_month(tables.trips(spark, base_dir)), path, fmt, "overwrite")
     return files.partition_row_counts(spark, path, fmt)
+
+
+def compact_trip_table(spark: SparkSession, name: str, target_bytes: int = compaction.TARGET_BYTES) -> DataFrame:
+    """Merges the small files of a partitioned trip table of the catalog.
+
+    Returns one row for each month: its rows, the sum of their total_amount, and
+    its number of data files before and after.
+    """
+    before = compaction.merge_small_files(spark, name, target_bytes)
+    table = spark.table(name)
+    parts = [
+        before.select(*PARTITION_COLUMNS, F.col("files").alias("files_before")),
+        compaction.month_files(table).select(*PARTITION_COLUMNS, "rows", F.col("files").alias("files_after")),
+        table.groupBy(*PARTITION_COLUMNS).agg(F.sum("total_amount").alias("total_amount")),
+    ]
+    # Grouping matches months that are NULL, which a join would drop.
+    months = parts[0].unionByName(parts[1], True).unionByName(parts[2], True).groupBy(*PARTITION_COLUMNS)
+    return months.agg(*[F.max(c).alias(c) for c in ("rows", "total_amount", "files_before", "files_after")])
