@@ -179,3 +179,23 @@ def test_ingest_of_the_older_layout(spark, workdir, data_root):
     found = ingest.ingest_legacy_month(spark, folder, f"{workdir}/t")
     assert {tuple(r) for r in found.select("year", "month").distinct().collect()} == {(2015, 6)}
     assert Counter(map(tuple, found.select(*raw.columns).collect())) == Counter(map(tuple, wanted.collect()))
+
+
+@pytest.mark.parametrize("fmt", ["parquet", "orc", "avro"])
+def test_writes_by_month_hold_no_sorted_rows(spark, workdir, monkeypatch, fmt):
+    df = with_year_month(sample(spark).coalesce(1)).cache()
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.schema)
+    files.register_external_table(spark, f"open_{fmt}", f"{workdir}/t", fmt, columns)
+
+    def plan(rows):
+        rows.createOrReplaceTempView("rows_to_write")
+        return rows.sparkSession.sql(f"EXPLAIN INSERT INTO open_{fmt} TABLE rows_to_write").first()[0]
+
+    assert "Sort" in plan(df)
+    with files.months_open(df) as rows:
+        assert "WriteFiles" in plan(rows) and "Sort" not in plan(rows)
+    assert "Sort" in plan(df) and df.storageLevel.useMemory
+    # More months than a task keeps open.
+    monkeypatch.setattr(files, "OPEN_MONTHS", 1)
+    files.write_partitioned(df, f"{workdir}/p", fmt)
+    assert bag(files.read_partitioned(spark, f"{workdir}/p", fmt).select(*df.columns)) == bag(df)
