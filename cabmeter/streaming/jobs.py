@@ -35,7 +35,7 @@ from cabmeter.operators.features import valid_trips
 from cabmeter.operators.routes import trip_top
 from cabmeter.schema import PARTITION_COLUMNS, PICKUP, ROUTE, TRIP_COLUMNS, TRIP_SCHEMA
 from cabmeter.sources import feed as FD
-from cabmeter.sources.files import read_if_written, scratch_dir
+from cabmeter.sources.files import months_open, read_if_written, scratch_dir
 
 HEADER_TEXT = ",".join(TRIP_COLUMNS)
 FILES_PER_TRIGGER = 1000
@@ -82,10 +82,8 @@ def ingest_month_stream(
     spark = trips.sparkSession
     dated = trips.withColumn("year", utc_year(PICKUP)).withColumn("month", utc_month(PICKUP))
     in_month = F.coalesce((F.col("year") == year) & (F.col("month") == month), F.lit(False))
-    _run(
-        dated.where(in_month).writeStream.format("parquet").partitionBy(*PARTITION_COLUMNS).option("path", table),
-        f"{checkpoint}/table",
-    )
+    with months_open(dated.where(in_month)) as kept:
+        _run(kept.writeStream.format("parquet").partitionBy(*PARTITION_COLUMNS).option("path", table), f"{checkpoint}/table")
     _run(dated.where(~in_month).writeStream.format("parquet").option("path", strays), f"{checkpoint}/strays")
     return _written(spark, table, dated.schema), _written(spark, strays, dated.schema)
 
@@ -110,13 +108,8 @@ def ingest_csv_stream(lines: DataFrame, table: str, quarantine: str, checkpoint:
     spark = lines.sparkSession
     parsed = FD.parse_lines(lines, header_text=HEADER_TEXT)
     rows = FD.records(parsed).withColumn("year", utc_year(PICKUP)).withColumn("month", utc_month(PICKUP))
-    _run(
-        rows.select(*TRIP_COLUMNS, *PARTITION_COLUMNS)
-        .writeStream.format("parquet")
-        .partitionBy(*PARTITION_COLUMNS)
-        .option("path", table),
-        f"{checkpoint}/table",
-    )
+    with months_open(rows.select(*TRIP_COLUMNS, *PARTITION_COLUMNS)) as trips:
+        _run(trips.writeStream.format("parquet").partitionBy(*PARTITION_COLUMNS).option("path", table), f"{checkpoint}/table")
     _run(FD.quarantine(parsed).writeStream.format("parquet").option("path", quarantine), f"{checkpoint}/quarantine")
     kept = rows.select(*TRIP_COLUMNS, *PARTITION_COLUMNS).schema
     return _written(spark, table, kept), _written(spark, quarantine, FD.quarantine(parsed).schema)
