write_cleaned_trips: sketch a trip's route features from one row

Symptom: write_cleaned_trips spilled 1405 MB to disk over 0.8 GB of trips (45 million rows, local[8], 8 GB heap).
Evidence: All of it came from the stage that sketches the quartiles. Each trip was five rows there, one for each outlier test, and Spark sorts a task's rows once it meets more than 128 groups.
Fix: A trip is now one row with its three route features, and the two whole-table features are sketched in a pass of their own, which needs no sort. The fences are the same.
Effect: at 1 GB of input CPU 1489 -> 1036 s, shuffle 0.96 -> 0.93 GB, spill 1.97 -> 0.00 GB, read 2.96 -> 3.57 GB, longest task 60 -> 25 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 7126 -> 5635 s, shuffle 5.71 -> 5.59 GB, spill 11.21 -> 0.00 GB, read 17.66 -> 21.33 GB, longest task 59 -> 32 s, peak JVM execution memory of a task 69 -> 69 MB; with hot keys, at 1 GB of input CPU 1269 -> 1041 s, shuffle 0.92 -> 0.89 GB, spill 1.95 -> 0.00 GB, read 2.96 -> 3.57 GB, longest task 51 -> 27 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from cabmeter.functions.numeric import ratio
 from cabmeter.operators.features import valid_trips
-from cabmeter.operators.quantiles import quartile_fences
+from cabmeter.operators.quantiles import QUARTILES, quartile_fences, value_sketch
 from cabmeter.schema import ROUTE
 from cabmeter.sources.files import stored
 
@@ -43,6 +43,22 @@ def cleaning_features(trips: DataFrame) -> DataFrame:
     )
 
 
+def _feature_sketches(features: DataFrame, route_names, global_names, by) -> DataFrame:
+    """Value sketches of all tests, with the keys that ``fences`` gives them.
+
+    Spark sorts the rows of a task to sketch many groups. So a trip is one row here
+    with all its features, and the whole table, which needs no sort, has a pass of its own.
+    """
+    null_id = F.lit(None).cast("int")
+    parts = []
+    for keys, names, first in ((ROUTE, route_names, 0), ([], global_names, len(route_names))):
+        if names:
+            sketched = features.groupBy(*by, *keys).agg(*(value_sketch(f, QUARTILES).alias(f) for f in names))
+            tests = (F.struct(F.lit(i).alias("test"), F.col(f)["n"].alias("n"), F.col(f)["_q"].alias("_q")) for i, f in enumerate(names, first))
+            parts.append(sketched.select(*by, *((F.col(k) if keys else null_id).alias(k) for k in ROUTE), F.inline(F.array(*tests))))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def fences(
     features: DataFrame,
     route_names=ROUTE_FEATURES,
@@ -55,7 +71,7 @@ def fences(
 
     Every valid row contributes one value per route feature (keyed by its route)
     and one per whole-table feature (keyed by scope 'all'), so all five tests
-    share one scan, one range shuffle and one set of slice tables. Columns:
+    share the pass that looks into large groups. Columns:
     scope ('route' or 'all'), PULocationID, DOLocationID, feature, n, q1, q3,
     low, high; the route IDs are NULL for scope 'all'. With columns in ``by``, each
     of their values counts as a table of its own, and they come first.
@@ -71,7 +87,8 @@ def fences(
         for i, f in enumerate(names)
     ]
     stacked = features.select(*by, F.inline(F.array(*structs)))
-    found = quartile_fences(stacked, [*by, *ROUTE, "test"], "value", multiplier, accuracy)
+    sketches = _feature_sketches(features, route_names, global_names, by) if accuracy is None else None
+    found = quartile_fences(stacked, [*by, *ROUTE, "test"], "value", multiplier, accuracy, sketches)
     return found.select(
         *by,
         F.when(F.col("test") < len(route_names), "route").otherwise("all").alias("scope"),

@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from cabmeter.sources.files import stored
 
 _ALL = "all_rows"
+QUARTILES = {"q1": 0.25, "q3": 0.75}
+ACCURACY = 20_000
 
 
 def _null_safe(left: DataFrame, right: DataFrame, cols) -> Column:
@@ -32,7 +34,23 @@ def _null_safe(left: DataFrame, right: DataFrame, cols) -> Column:
     return cond
 
 
-def exact_quantiles(df: DataFrame, keys, value: str, probs: dict[str, float], accuracy: int = 20_000) -> DataFrame:
+def value_sketch(value: str, probs: dict[str, float], accuracy: int = ACCURACY) -> Column:
+    """Aggregate that ``exact_quantiles`` starts from: ``n`` and ``_q``, each wanted quantile with its bracket."""
+    # The sketch may be off by 1 / accuracy of the rows; the bracket leaves five times as much on both sides.
+    margin = 5 / accuracy
+    asked = [float(q) for p in probs.values() for q in (p, max(0.0, p - margin), min(1.0, p + margin))]
+    v = F.col(value).cast("double")
+    return F.struct(F.count(v).alias("n"), F.percentile_approx(v, asked, accuracy).alias("_q"))
+
+
+def exact_quantiles(
+    df: DataFrame,
+    keys,
+    value: str,
+    probs: dict[str, float],
+    accuracy: int = ACCURACY,
+    sketches: DataFrame | None = None,
+) -> DataFrame:
     """Exact discrete quantiles of ``value`` per group of ``keys``.
 
     Returns one row per group with at least one non-null value: the keys, ``n``
@@ -40,16 +58,17 @@ def exact_quantiles(df: DataFrame, keys, value: str, probs: dict[str, float], ac
     entry of ``probs`` (name -> probability in (0, 1]). NULL keys form groups.
     An empty ``keys`` list means one group over the whole table. ``accuracy`` only
     decides which groups count as large. Runs a job that stores the sketches.
+
+    A caller that can sketch the same groups from fewer rows than ``df`` has gives
+    them as ``sketches``: the keys and the fields of ``value_sketch``.
     """
     names = list(probs)
     if not keys:
         return exact_quantiles(df.withColumn(_ALL, F.lit(0)), [_ALL], value, probs, accuracy).drop(_ALL)
     values = df.select(*(F.col(k) for k in keys), F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    # The sketch may be off by 1 / accuracy of the rows; the bracket leaves five times as much on both sides.
-    margin = 5 / accuracy
-    asked = [q for p in probs.values() for q in (p, max(0.0, p - margin), min(1.0, p + margin))]
-    counted = [F.count(F.lit(1)).alias("n"), F.percentile_approx("_v", [float(q) for q in asked], accuracy).alias("_q")]
-    found = stored(values.groupBy(*keys).agg(*counted).where("n > 0"), "value_sketches")
+    if sketches is None:
+        sketches = values.groupBy(*keys).agg(value_sketch("_v", probs, accuracy).alias("_sketch")).select(*keys, "_sketch.*")
+    found = stored(sketches.where("n > 0"), "value_sketches")
     large = F.col("n") >= accuracy // 2
     small = found.where(~large).select(*keys, "n", *(F.col("_q")[3 * i].alias(name) for i, name in enumerate(names)))
     brackets = F.array(
@@ -103,18 +122,18 @@ def quartile_fences(
     value: str,
     multiplier: float = 1.5,
     accuracy: int | None = None,
+    sketches: DataFrame | None = None,
 ) -> DataFrame:
     """Interquartile fences per group: keys, n, q1, q3, low, high.
 
     low = q1 - multiplier * (q3 - q1); high = q3 + multiplier * (q3 - q1).
-    ``accuracy=None`` gives exact discrete quartiles; an integer uses
-    ``percentile_approx`` at that accuracy.
+    ``accuracy=None`` gives exact discrete quartiles, from ``sketches`` if given; an
+    integer uses ``percentile_approx`` at that accuracy.
     """
-    probs = {"q1": 0.25, "q3": 0.75}
     if accuracy is None:
-        q = exact_quantiles(df, keys, value, probs)
+        q = exact_quantiles(df, keys, value, QUARTILES, sketches=sketches)
     else:
-        q = approx_quantiles(df, keys, value, probs, accuracy)
+        q = approx_quantiles(df, keys, value, QUARTILES, accuracy)
     iqr = F.col("q3") - F.col("q1")
     return q.withColumn("low", F.col("q1") - F.lit(multiplier) * iqr).withColumn(
         "high", F.col("q3") + F.lit(multiplier) * iqr

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 
 from cabmeter.operators import neighbourhood as N
 from cabmeter.operators import outliers as O
+from cabmeter.operators import quantiles
 from cabmeter.operators import routes as RT
+from cabmeter.sources.files import stored
 from tests.conftest import trip, trips_df
 
 
@@ -109,3 +111,26 @@ def test_routes_need_more_than_two_trips(spark):
     rows = [trip(PULocationID=1, DOLocationID=2)] * 2 + [trip(PULocationID=3, DOLocationID=4)] * 3
     routes = RT.route_max_amount(trips_df(spark, rows))
     assert [(r[0], r[1]) for r in routes.collect()] == [(3, 4)]
+
+
+def test_a_trip_is_one_row_when_its_route_is_sketched(spark, monkeypatch):
+    plans = {}
+
+    def noted(df, name):
+        plans[name] = df._jdf.queryExecution().optimizedPlan().toString()
+        return stored(df, name)
+
+    monkeypatch.setattr(quantiles, "stored", noted)
+    O.fences(O.cleaning_features(two_routes(spark)))
+    below = [part.split("LogicalRDD")[0] for part in plans["value_sketches"].split("Aggregate ")[1:]]
+    assert len(below) == 2 and not any("Generate" in part for part in below)
+
+
+def test_fences_with_null_zones_and_repeated_trips(spark):
+    routes = [(1, 2), (1, None), (None, None)]
+    rows = [trip(PULocationID=a, DOLocationID=b, trip_distance=float(d)) for a, b in routes for d in (1, 2, 2, 6, 9)]
+    found = O.fences(O.cleaning_features(trips_df(spark, rows + [trip(trip_distance=0.0)]))).collect()
+    distance = {(r["PULocationID"], r["DOLocationID"]): (r["n"], r["q1"], r["q3"]) for r in found if r["feature"] == "trip_distance"}
+    assert distance == dict.fromkeys(routes, (5, 2.0, 6.0))
+    assert sorted(r["n"] for r in found if r["scope"] == "all") == [15, 15]
+    assert len(found) == 3 * 3 + 2
