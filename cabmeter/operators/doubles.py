near_double_trips: read and shuffle the trips once

Symptom: near_double_trips read 13.5 million rows to compare 4.5 million trips, and shuffled 758 MB for 0.08 GB of input.
Evidence: The distinct trips were written to a table that both sides of the join then scanned and shuffled, one of them with three copies of each row. Every trip also matched itself, and these matches were shuffled once more.
Fix: Both sides of the join now have the same rows, each in its own minute and the next, so Spark reuses one shuffle. A trip meets itself only if it is repeated. Rows are sorted by minute first, which tells more of them apart than the zone. Only the trips found are stored.
Effect: at 1 GB of input CPU 1062 -> 782 s, shuffle 8.28 -> 4.74 GB, spill 0.00 -> 0.00 GB, read 3.01 -> 0.63 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 7246 -> 6466 s, shuffle 49.93 -> 29.78 GB, spill 0.00 -> 0.00 GB, read 18.10 -> 4.28 GB, longest task 34 -> 33 s, peak JVM execution memory of a task 805 -> 688 MB; with hot keys, at 1 GB of input CPU 1096 -> 687 s, shuffle 8.28 -> 4.70 GB, spill 0.00 -> 0.00 GB, read 3.01 -> 0.61 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabmeter.schema import DROPOFF, PICKUP, ROUTE
@@ -18,24 +21,33 @@ def near_double_trips(trips: DataFrame, seconds: int = 60, hundredths: int = 10)
     ``seconds`` apart, and their distances, rounded to hundredths of a mile, differ
     by at most ``hundredths``. A row with a NULL in one of these columns has none.
 
-    Equal rows are counted once. Pickup times are cut into slices of ``seconds``,
-    and a row is compared with its own slice and the two beside it, so that even a
-    busy route meets only rows of the same minutes.
+    Equal rows are counted once. Pickup times are cut into slices of ``seconds``. Each
+    row stands in its own slice and, as a guest, in the next one, so near doubles meet
+    in one slice, and even a busy route compares only rows of the same minutes. Both
+    sides of the comparison have the same columns, so that Spark shuffles them once.
     """
     micros = seconds * 1_000_000
     rows = trips.dropna(subset=COMPARED).groupBy(*COMPARED).agg(F.count(F.lit(1)).alias("rows"))
-    cells = {
-        "start": F.unix_micros(PICKUP),
-        "end": F.unix_micros(DROPOFF),
-        "miles": F.round(F.col("trip_distance") * 100).cast("long"),
-        "slice": F.floor(F.unix_micros(PICKUP) / F.lit(micros)),
-    }
-    rows = stored(rows.withColumns(cells), "distinct_trips")
-    others = rows.select(*ROUTE, *(F.col(c).alias(f"_{c}") for c in ("start", "end", "miles", "rows")), F.explode(F.array(*(F.col("slice") + i for i in (-1, 0, 1)))).alias("slice"))
+    own = F.floor(F.unix_micros(PICKUP) / F.lit(micros))
+    rows = rows.withColumn("miles", F.round(F.col("trip_distance") * 100).cast("long"))
+    placed = rows.select("*", F.posexplode(F.array(own, own + 1)).alias("guest", "slice"))
+    a, b = placed.alias("a"), placed.alias("b")
+
+    def apart(column: str) -> Column:
+        return F.abs(F.unix_micros(f"a.{column}") - F.unix_micros(f"b.{column}"))
+
+    same = reduce(and_, (F.col(f"a.{c}") == F.col(f"b.{c}") for c in COMPARED))
     near = (
-        (F.abs(F.col("start") - F.col("_start")) <= micros)
-        & (F.abs(F.col("end") - F.col("_end")) <= micros)
-        & (F.abs(F.col("miles") - F.col("_miles")) <= hundredths)
+        (F.col("a.guest") + F.col("b.guest") < 2)  # two guests have met in the slice before
+        & (apart(PICKUP) <= micros)
+        & (apart(DROPOFF) <= micros)
+        & (F.abs(F.col("a.miles") - F.col("b.miles")) <= hundredths)
+        & (~same | (F.col("a.rows") > 1))
     )
-    found = rows.join(others, [*ROUTE, "slice"]).where(near).groupBy(*COMPARED, "rows").agg((F.sum("_rows") - 1).alias("near_doubles"))
-    return found.where("near_doubles > 0").select(*COMPARED, "near_doubles", F.explode(F.sequence(F.lit(1).cast("long"), F.col("rows")))).drop("col")
+    # The slice comes first: it tells most rows apart, so Spark sorts them faster than by zone.
+    meet = reduce(and_, (F.col(f"a.{c}") == F.col(f"b.{c}") for c in ("slice", *ROUTE)))
+    doubles = F.col("b.rows") - F.when(same, 1).otherwise(0)
+    pairs = a.join(b, meet & near).select(*(f"a.{c}" for c in (*COMPARED, "rows")), doubles.alias("doubles"))
+    # Only the trips found are stored, so that reading the result twice does not compare all trips again.
+    found = stored(pairs.groupBy(*COMPARED, "rows").agg(F.sum("doubles").alias("near_doubles")), "near_doubles")
+    return found.select(*COMPARED, "near_doubles", F.explode(F.sequence(F.lit(1).cast("long"), F.col("rows")))).drop("col")

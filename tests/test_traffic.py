@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import random
 
 import numpy as np
 import pytest
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from cabmeter.operators import daily, demand, doubles, hotspots, importance, waits
 from cabmeter.operators.months import dominant_month_filter
 from cabmeter.plans import tables, traffic
+from cabmeter.schema import TRIP_COLUMNS
+from cabmeter.sources.files import stored
 from conftest import trip, trips_df
 
 
@@ -50,6 +53,45 @@ def test_near_doubles_do_not_carry_over(spark):
     assert sorted((r["trip_distance"], r["near_doubles"]) for r in found) == [(3.1, 2), (3.1, 2), (3.2, 4), (3.21, 1), (3.3, 1)]
 
 
+def test_near_doubles_match_a_comparison_of_all_pairs(spark):
+    rnd, start = random.Random(3), dt.datetime(1969, 12, 31, 23, 55)
+    rows = []
+    for _ in range(250):
+        pickup = start + dt.timedelta(seconds=rnd.choice([20, 30]) * rnd.randint(0, 40))
+        zones = {"PULocationID": rnd.choice([1, 2, None]), "DOLocationID": 3}
+        rows.append(trip(tpep_pickup_datetime=pickup, tpep_dropoff_datetime=pickup + dt.timedelta(seconds=rnd.choice([600, 640])), trip_distance=rnd.choice([2.0, 2.1, 2.3]), **zones))
+    rows += rows[:20]
+    compared = [tuple(r[TRIP_COLUMNS.index(c)] for c in doubles.COMPARED) for r in rows]
+
+    def near(a, b):
+        close = all(abs((x - y).total_seconds()) <= 60 for x, y in zip(a[:2], b[:2]))
+        return None not in a and a[2:4] == b[2:4] and close and abs(round(a[4] * 100) - round(b[4] * 100)) <= 10
+
+    counts = [sum(near(a, b) for j, b in enumerate(compared) if i != j) for i, a in enumerate(compared)]
+    expected = sorted((*a, n) for a, n in zip(compared, counts) if n)
+    found = doubles.near_double_trips(trips_df(spark, rows)).collect()
+    assert sorted(map(tuple, found)) == expected and len(expected) > 100
+
+
+def test_near_doubles_read_and_shuffle_the_trips_once(spark, workdir, monkeypatch):
+    trips_df(spark, [trip()] * 3).write.parquet(f"{workdir}/trips")
+    plans = []
+
+    def noted(df, name):
+        df.collect()
+        plans.append(df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0])
+        return stored(df, name)
+
+    monkeypatch.setattr(doubles, "stored", noted)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert doubles.near_double_trips(spark.read.parquet(f"{workdir}/trips")).count() == 3
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    (plan,) = plans
+    assert "SortMergeJoin" in plan and "ReusedExchange" in plan and plan.count("FileScan") == 1
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_importance_solves_its_equation(spark, data_root, folder):
     trips = tables.trips(spark, f"{data_root}/{folder}")
