@@ -6,8 +6,10 @@ import os
 from pyspark.sql import functions as F
 
 from cabmeter.operators import profile as P
+from cabmeter.operators import quantiles
 from cabmeter.operators import routes as RT
 from cabmeter.schema import TRIP_COLUMNS
+from cabmeter.sources.files import stored
 from cabmeter.streaming import jobs
 from tests.conftest import trip, trips_df
 
@@ -56,6 +58,24 @@ def test_trip_top_stream_equals_batch(spark, workdir):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
 
+def test_trip_top_stream_sketches_each_trip_seen_as_one_row(spark, workdir, monkeypatch):
+    plans = []
+
+    def noted(df, name):
+        if name == "value_sketches":
+            plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return stored(df, name)
+
+    monkeypatch.setattr(quantiles, "stored", noted)
+    unknown_zone = [trip(PULocationID=None, total_amount=t) for t in (20.0, 20.0, 21.0)]
+    write_batches(spark, f"{workdir}/in", [unknown_zone[:2], unknown_zone[2:] + [trip()] * 2])
+    trips = jobs.trip_stream(spark, f"{workdir}/in", 1)
+    args = (f"{workdir}/seen", f"{workdir}/out", f"{workdir}/ck")
+    assert [tuple(r) for r in jobs.trip_top_stream(trips, *args).collect()] == [(None, 161, 21.0)]
+    below = [part.split("Relation ")[0] for part in plans[0].split("Aggregate ")[1:]]
+    assert len(below) == 2 and not any("Generate" in part for part in below)
+
+
 def test_csv_stream_parses_each_file_once(spark, workdir):
     header = ",".join(TRIP_COLUMNS)
     good = "1,2022-05-01 00:01:28,2022-05-01 00:18:04,1,4.73,1,N,142,239,1,18.5,0.5,0.5,1.92,0,0.3,24.22,2.5"
